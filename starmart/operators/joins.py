@@ -1,0 +1,44 @@
+"""Joins of a large fact to small dimensions.
+
+A dimension is broadcast only when its row count is known and below a limit;
+otherwise the join is left to the planner, where adaptive execution can still
+switch to a broadcast at run time from measured sizes, or split skewed keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def sized_broadcast(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its known row count is within ``limit``."""
+    if rows is not None and rows <= limit:
+        return F.broadcast(dim)
+    return dim
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    rows: int | None = None,
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Look rows up in a dimension, broadcasting it when it is provably small."""
+    return fact.join(sized_broadcast(dim, rows, limit), on, how)
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Equality on column pairs where NULL matches NULL (still a hash join)."""
+    cond = None
+    for a, b in pairs:
+        term = left[a].eqNullSafe(right[b])
+        cond = term if cond is None else cond & term
+    return cond
