@@ -41,8 +41,9 @@ def area_band_code(area: Column) -> Column:
 
 
 def area_band_label(code: Column) -> Column:
-    """Caption of a band code: ``00-19`` .. ``90-99``, ``100+``."""
-    return F.element_at(F.array(*[F.lit(x) for x in AREA_BAND_LABELS]), code)
+    """Caption of a band code: ``00-19`` .. ``90-99``, ``100+``; NULL stays NULL."""
+    labels = F.array(*[F.lit(x) for x in AREA_BAND_LABELS])
+    return F.when(code.between(1, len(AREA_BAND_LABELS)), F.element_at(labels, code.cast("int")))
 
 
 def rooms_band(rooms: Column) -> Column:

@@ -45,8 +45,9 @@ def month_number(c: Column) -> Column:
 
 
 def month_label(month: Column) -> Column:
-    """Full English name of month 1..12."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), month.cast("int"))
+    """Full English name of month 1..12; anything else gives NULL."""
+    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
+    return F.when(month.between(1, 12), F.element_at(names, month.cast("int")))
 
 
 def year_month_key(year: Column, month: Column) -> Column:

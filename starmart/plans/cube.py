@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cube as ops
 from starmart.plans.reports import fact_with
-from starmart.plans.star import Star
+from starmart.plans.star import STAR_SQL, Star
 from starmart.sources import warehouse
 
-# Browsable attributes and how each member is captioned.
-ATTRIBUTES = {
-    "offer_type": F.col("offer_type"),
-    "market": F.col("market_label"),
-    "year": F.col("year").cast("string"),
-    "quarter": F.col("quarter_label"),
-    "month": F.col("label"),
-    "country": F.col("country"),
-    "region": F.col("region"),
-    # A city is keyed by region and name.
-    "city": F.concat(F.col("region"), F.lit(" / "), F.col("city")),
-    "status": F.col("status_label"),
-    "property_type": F.col("property_type"),
-    "floor": F.col("floor").cast("string"),
-    "area": F.col("area_category"),
-    "rooms": F.col("rooms_category"),
-}
+def attributes() -> dict:
+    """Browsable attributes and how each member is captioned."""
+    return {
+        "offer_type": F.col("offer_type"),
+        "market": F.col("market_label"),
+        "year": F.col("year").cast("string"),
+        "quarter": F.col("quarter_label"),
+        "month": F.col("label"),
+        "country": F.col("country"),
+        "region": F.col("region"),
+        # A city is keyed by region and name.
+        "city": F.concat(F.col("region"), F.lit(" / "), F.col("city")),
+        "status": F.col("status_label"),
+        "property_type": F.col("property_type"),
+        "floor": F.col("floor").cast("string"),
+        "area": F.col("area_category"),
+        "rooms": F.col("rooms_category"),
+    }
 
 # Levels of the processed cube, most significant grouping bit first.
 CELL_LEVELS = ("offer_type", "market_label", "year", "region", "rooms_category")
@@ -48,7 +49,7 @@ def measures(star: Star) -> DataFrame:
 
 def by_attribute(star: Star) -> DataFrame:
     """Measures per member of every browsable attribute; NULL is a member of its own."""
-    return ops.members_by_attribute(offer_cube(star), ATTRIBUTES)
+    return ops.members_by_attribute(offer_cube(star), attributes())
 
 
 def rollup_time(star: Star) -> DataFrame:
@@ -97,3 +98,68 @@ def geography_members(star: Star) -> DataFrame:
     """Members of the geography hierarchy: All, countries, regions, cities."""
     out = ops.hierarchy_members(star["dim_location"], ["country", "region", "city"])
     return out.select("level", "caption", "parent", "indented")
+
+
+# Reference SQL (DuckDB) of the cube queries, over the star defined by STAR_SQL.
+CUBE_MEASURES_SQL = STAR_SQL + "select count(*) as offers, sum(price) as price, sum(area) as area from fact"
+
+ROLLUP_TIME_SQL = STAR_SQL + """
+select case grouping(d.year, d.quarter, d.month) when 7 then 'all' when 3 then 'year' when 1 then 'quarter'
+        else 'month' end as level,
+    d.year, d.quarter, d.month, count(*) as offers, sum(f.price) as price, sum(f.area) as area
+from fact f join dim_date d using (date_key)
+group by rollup (d.year, d.quarter, d.month)
+"""
+
+ROLLUP_GEOGRAPHY_SQL = STAR_SQL + """
+select case grouping(l.country, l.region, l.city) when 7 then 'all' when 3 then 'country' when 1 then 'region'
+        else 'city' end as level,
+    l.country, l.region, l.city, count(*) as offers, sum(f.price) as price, sum(f.area) as area
+from fact f join dim_location l using (location_key)
+group by rollup (l.country, l.region, l.city)
+"""
+
+CUBE_CELLS_SQL = STAR_SQL + """
+select cast(grouping(o.offer_type, m.market_label, d.year, l.region, p.rooms_category) as integer) as grouping_id,
+    o.offer_type, m.market_label, d.year, l.region, p.rooms_category,
+    count(*) as offers, sum(f.price) as price, sum(f.area) as area
+from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+    join dim_date d using (date_key) join dim_location l using (location_key) join dim_property p using (property_key)
+group by cube (o.offer_type, m.market_label, d.year, l.region, p.rooms_category)
+"""
+
+CUBE_BY_ATTRIBUTE_SQL = STAR_SQL + """
+, v as (
+    select f.price, f.area, o.offer_type, m.market_label, cast(d.year as varchar) as year, d.quarter_label,
+        d.label, l.country, l.region, l.region || ' / ' || l.city as city, l.status_label, p.property_type,
+        cast(p.floor as varchar) as floor, p.area_category, p.rooms_category
+    from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+        join dim_date d using (date_key) join dim_location l using (location_key)
+        join dim_property p using (property_key)
+),
+u as (
+    select 'offer_type' as attribute, offer_type as member, price, area from v
+    union all select 'market', market_label, price, area from v
+    union all select 'year', year, price, area from v
+    union all select 'quarter', quarter_label, price, area from v
+    union all select 'month', label, price, area from v
+    union all select 'country', country, price, area from v
+    union all select 'region', region, price, area from v
+    union all select 'city', city, price, area from v
+    union all select 'status', status_label, price, area from v
+    union all select 'property_type', property_type, price, area from v
+    union all select 'floor', floor, price, area from v
+    union all select 'area', area_category, price, area from v
+    union all select 'rooms', rooms_category, price, area from v
+)
+select attribute, member, count(*) as offers, sum(price) as price, sum(area) as area from u group by all
+"""
+
+CUBE_MEMBERS_SQL = STAR_SQL + """
+select level, caption, parent, repeat(' ', 3 * level) || caption as indented from (
+    select 0 as level, 'All' as caption, null as parent
+    union all select distinct 1, country, 'All' from dim_location
+    union all select distinct 2, region, country from dim_location
+    union all select distinct 3, city, region from dim_location
+)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import fold, format_currency, indent_caption, strip_text
 from starmart.operators.keys import with_position
-from starmart.plans.star import Star
+from starmart.plans.star import STAR_SQL, Star
 
 
 class UnknownMemberError(ValueError):
@@ -197,3 +197,101 @@ def top_offers_by_price(star: Star, k: int = 10) -> DataFrame:
     """Price and area of the ``k`` most expensive fact rows (area ascending, NULL first, on ties)."""
     top = star.fact.select("price", "area").orderBy(F.desc("price"), F.asc_nulls_first("area")).limit(k)
     return with_position(top, [F.desc("price"), F.asc_nulls_first("area")]).select("position", "price", "area")
+
+
+# Reference SQL (DuckDB) of the report datasets, over the star defined by STAR_SQL.
+_PRICE_M2 = "case when f.area <> 0 then f.price / f.area end"
+
+OFFERS_OVERVIEW_SQL = STAR_SQL + """
+select o.offer_type, m.market_label, count(*) as offers, sum(f.price) as price
+from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+group by all
+"""
+
+OFFERS_BY_CITY_SQL = STAR_SQL + """
+select row_number() over (order by city, region) as position, region, city, offers from (
+    select l.region, l.city, count(*) as offers
+    from fact f join dim_location l using (location_key)
+    where lower(trim(l.region)) in ('nadbużańskie', 'przymorskie')
+    group by all
+)
+"""
+
+REGION_PICKER_SQL = STAR_SQL + """
+select row_number() over (order by level, caption) as position, caption, level,
+    repeat(' ', 3 * level) || caption as indented
+from (select 'All' as caption, 0 as level union all select distinct region, 1 from dim_location)
+"""
+
+OFFERS_BY_REGION_SQL = STAR_SQL + """
+select l.region, count(*) as offers from fact f join dim_location l using (location_key) group by all
+"""
+
+PRICE_M2_BY_MONTH_SQL = STAR_SQL + f"""
+select row_number() over (order by year_month) as position, year_month, label, avg_price_m2 from (
+    select d.year_month, d.label, avg({_PRICE_M2}) as avg_price_m2
+    from fact f join dim_date d using (date_key) group by all
+)
+"""
+
+PRICE_BY_MONTH_SQL = STAR_SQL + """
+select row_number() over (order by year_month) as position, year_month, label, avg_price from (
+    select d.year_month, d.label, avg(f.price) as avg_price from fact f join dim_date d using (date_key) group by all
+)
+"""
+
+OFFERS_BY_MONTH_SQL = STAR_SQL + """
+select d.year, d.month, d.month_label, count(*) as offers from fact f join dim_date d using (date_key) group by all
+"""
+
+OFFERS_BY_MONTH_NAME_SQL = STAR_SQL + """
+select d.month_label, count(*) as offers from fact f join dim_date d using (date_key) group by all
+"""
+
+PRICE_M2_BY_CITY_SQL = STAR_SQL + f"""
+select row_number() over (order by avg_price_m2, city) as position, city, avg_price_m2, offers from (
+    select l.city, avg({_PRICE_M2}) as avg_price_m2, count(*) as offers
+    from fact f join dim_location l using (location_key)
+    where lower(trim(l.region)) = 'nadbużańskie'
+    group by all
+) where avg_price_m2 is not null
+"""
+
+REGIONS_SQL = STAR_SQL + "select distinct region from dim_location"
+
+PRICE_M2_BY_FLOOR_SQL = STAR_SQL + f"""
+select row_number() over (order by avg_price_m2, floor nulls first) as position, floor, avg_price_m2, offers from (
+    select p.floor, avg({_PRICE_M2}) as avg_price_m2, count(*) as offers
+    from fact f join dim_property p using (property_key) group by all
+) where avg_price_m2 is not null
+"""
+
+PRICE_M2_BY_AREA_SQL = STAR_SQL + f"""
+select row_number() over (order by avg_price_m2, area_category nulls first) as position,
+    area_category, avg_price_m2, offers from (
+    select p.area_category, avg({_PRICE_M2}) as avg_price_m2, count(*) as offers
+    from fact f join dim_property p using (property_key) group by all
+) where avg_price_m2 is not null
+"""
+
+PRICE_M2_BY_ROOMS_SQL = STAR_SQL + f"""
+select row_number() over (order by avg_price_m2, rooms_category) as position, rooms_category, avg_price_m2, offers from (
+    select p.rooms_category, avg({_PRICE_M2}) as avg_price_m2, count(*) as offers
+    from fact f join dim_property p using (property_key) group by all
+) where avg_price_m2 is not null
+"""
+
+OFFERS_PIVOT_SQL = STAR_SQL + """
+select o.offer_type,
+    nullif(count(*) filter (where m.market_label = 'aftermarket'), 0) as aftermarket_offers,
+    sum(f.price) filter (where m.market_label = 'aftermarket') as aftermarket_price,
+    nullif(count(*) filter (where m.market_label = 'primary'), 0) as primary_offers,
+    sum(f.price) filter (where m.market_label = 'primary') as primary_price
+from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+group by all
+"""
+
+TOP_OFFERS_BY_PRICE_SQL = STAR_SQL + """
+select row_number() over (order by price desc, area asc nulls first) as position, price, area
+from fact order by price desc, area asc nulls first limit 10
+"""
