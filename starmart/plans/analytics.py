@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.stats import approx_quantiles, sigma_trim
 from starmart.plans.reports import fact_with
-from starmart.plans.star import Star
+from starmart.plans.star import STAR_SQL, Star
 
 
 def _city_m2(star: Star) -> DataFrame:
@@ -127,3 +127,46 @@ def offer_star_view(star: Star) -> DataFrame:
         "rooms_category",
         "price_m2",
     )
+
+
+# Reference SQL (DuckDB) of the price analytics, over the star defined by STAR_SQL.
+_PRICE_M2 = "case when f.area <> 0 then f.price / f.area end"
+
+PRICE_M2_BY_REGION_MONTH_SQL = STAR_SQL + f"""
+select l.region, d.year_month, count(*) as offers, avg({_PRICE_M2}) as avg_price_m2
+from fact f join dim_location l using (location_key) join dim_date d using (date_key)
+group by all
+"""
+
+CITY_PRICE_TREND_SQL = STAR_SQL + f"""
+, q as (
+    select l.region, l.city, d.year, d.quarter, count(*) as offers, avg({_PRICE_M2}) as avg_price_m2
+    from fact f join dim_location l using (location_key) join dim_date d using (date_key)
+    group by all
+    having avg({_PRICE_M2}) is not null
+)
+select q.region, q.city, q.year, q.quarter, q.offers, q.avg_price_m2, p.avg_price_m2 as prev_avg_price_m2,
+    q.avg_price_m2 / p.avg_price_m2 - 1 as change
+from q left join q p on p.region = q.region and p.city = q.city
+    and p.year * 4 + p.quarter = q.year * 4 + q.quarter - 1
+"""
+
+CITY_PRICE_TOP3_SQL = STAR_SQL + f"""
+, c as (
+    select l.region, l.city, avg({_PRICE_M2}) as avg_price_m2, count(*) as offers
+    from fact f join dim_location l using (location_key) group by all
+    having avg({_PRICE_M2}) is not null
+)
+select region, rank, city, avg_price_m2, offers from (
+    select *, cast(row_number() over (partition by region order by avg_price_m2 desc, city) as integer) as rank
+    from c
+) where rank <= 3
+"""
+
+OFFER_STAR_VIEW_SQL = STAR_SQL + f"""
+select f.offer_key, f.market_key, f.date_key, f.location_key, f.property_key, f.area, f.price,
+    o.offer_type, m.market_label, d.label, d.year_month, d.year, d.quarter, l.country, l.region, l.city,
+    l.status_label, p.property_type, p.floor, p.area_category, p.rooms_category, {_PRICE_M2} as price_m2
+from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+    join dim_date d using (date_key) join dim_location l using (location_key) join dim_property p using (property_key)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import area_band_code, area_band_label, fold, month_number, repair_area
 from starmart.functions.bands import REPAIR_THRESHOLD
+from starmart.plans.ingest import VALIDATION_SQL
 from starmart.plans.star import city_status_by_name
 from starmart.sources.lookup import SMALL_TOWN
 from starmart.sources.schemas import LISTING_FIELDS
@@ -73,3 +74,59 @@ def approx_distinct_cities(staging: DataFrame, relative_sd: float = 0.01) -> Dat
     return staging.groupBy("voivodeship").agg(
         F.approx_count_distinct(fold(F.col("city_name")), rsd=relative_sd).alias("cities")
     )
+
+
+# Reference SQL (DuckDB) of the audits: staging audits over ``offer_staging``,
+# import audits over the valid rows ``v`` of VALIDATION_SQL.
+_SQL_MONTH_KNOWN = (
+    "lower(trim(month, ' ' || chr(9) || chr(10) || chr(13))) in ('january', 'jan', 'february', 'feb', 'march', "
+    "'mar', 'april', 'apr', 'may', 'june', 'jun', 'july', 'jul', 'august', 'aug', 'september', 'sep', 'october', "
+    "'oct', 'november', 'nov', 'december', 'dec')"
+)
+
+UNKNOWN_MONTHS_SQL = f"""
+select month, count(*) as rows from offer_staging where not coalesce({_SQL_MONTH_KNOWN}, false) group by month
+"""
+
+STAGING_DUPLICATES_SQL = f"""
+select {", ".join(LISTING_FIELDS)}, count(*) as copies from offer_staging group by all having count(*) > 1
+"""
+
+AREA_REPAIR_AUDIT_SQL = """
+with a as (
+    select area,
+        case when area > 1500 then cast(round(cast(area as decimal(18, 4)) * 0.01, 2) as double) else area end as clean
+    from offer_staging
+),
+b as (
+    select area, case
+        when clean is null then null when clean < 20 then 1 when clean < 30 then 2 when clean < 40 then 3
+        when clean < 50 then 4 when clean < 60 then 5 when clean < 70 then 6 when clean < 80 then 7
+        when clean < 90 then 8 when clean < 100 then 9 else 10 end as area_code
+    from a
+)
+select case area_code when 1 then '00-19' when 2 then '20-29' when 3 then '30-39' when 4 then '40-49'
+        when 5 then '50-59' when 6 then '60-69' when 7 then '70-79' when 8 then '80-89' when 9 then '90-99'
+        when 10 then '100+' end as area_category,
+    area_code, count(*) as rows, count(*) filter (where area > 1500) as repaired
+from b group by area_code
+"""
+
+CITY_NAME_VARIANTS_SQL = VALIDATION_SQL + """
+, kept as (select city_name from v where valid),
+spellings as (select lower(city_name) as k, city_name, count(*) as n from kept group by all)
+select first(city_name order by n desc, city_name) as city, list_sort(list(city_name)) as spellings,
+    sum(n) as records
+from spellings group by k having count(*) > 1
+"""
+
+CITY_STATUS_MATCH_SQL = VALIDATION_SQL + """
+, names as (select distinct city_name from v where valid),
+status as (
+    select lower(city_name) as k, min(status_code) as status_code,
+        first(status_name order by status_code, status_name) as status_name
+    from city_status group by 1
+)
+select n.city_name, coalesce(s.status_code, 3) as status_code, coalesce(s.status_name, 'Small town') as status_name
+from names n left join status s on lower(n.city_name) = s.k
+"""

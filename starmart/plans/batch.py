@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import caption_key, fact_with
-from starmart.plans.star import Star
+from starmart.plans.star import STAR_SQL, Star
 
 REPORTS = ("offers_by_city", "price_m2_by_city")
 UNKNOWN_REGION = "unknown region"
@@ -71,3 +71,39 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("error"),
     )
     return rows.unionByName(failed)
+
+
+# Reference SQL (DuckDB) of the request batch, over the star defined by STAR_SQL
+# and the view ``report_requests``.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+REPORT_BATCH_SQL = STAR_SQL + f"""
+, rk as (select distinct lower(trim(region, {_WS})) as k from dim_location),
+a as (select list(k) as all_keys from rk),
+req as (
+    select request_id, report,
+        case when len(regions) = 0 then all_keys
+            else list_transform(regions, lambda x: lower(trim(x, {_WS}))) end as keys,
+        all_keys
+    from report_requests, a
+),
+chk as (
+    select *,
+        case when report not in ('offers_by_city', 'price_m2_by_city') then 'unknown report'
+            when len(list_filter(keys, lambda x: not list_contains(all_keys, x))) > 0 then 'unknown region'
+        end as error
+    from req
+),
+pairs as (select distinct request_id, report, unnest(keys) as k from chk where error is null),
+cities as (
+    select l.region, l.city, lower(trim(l.region, {_WS})) as k, count(*) as offers,
+        avg(case when f.area <> 0 then f.price / f.area end) as avg_price_m2
+    from fact f join dim_location l using (location_key) group by all
+)
+select p.request_id, p.report, c.region, c.city, c.offers,
+    case when p.report = 'price_m2_by_city' then c.avg_price_m2 end as avg_price_m2, cast(null as varchar) as error
+from pairs p join cities c using (k)
+where p.report = 'offers_by_city' or c.avg_price_m2 is not null
+union all
+select request_id, report, null, null, null, null, error from chk where error is not null
+"""

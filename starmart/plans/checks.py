@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import checks as ops
-from starmart.plans.star import EmptyFactError, Star
+from starmart.plans.star import STAR_SQL, EmptyFactError, Star
 from starmart.sources.schemas import (
     REQUIRED_FIELDS,
     STAGING_SCHEMA,
@@ -101,3 +101,31 @@ def row_counts(star: Star) -> DataFrame:
         star["dim_location"].select(F.lit(False).alias("_fact"))
     )
     return tagged.agg(F.count_if("_fact").alias("offers"), F.count_if(~F.col("_fact")).alias("cities"))
+
+
+# Reference SQL (DuckDB) of the checks, over the star defined by STAR_SQL.
+CHECK_ROW_COUNTS_SQL = STAR_SQL + """
+select (select count(*) from fact) as offers, (select count(*) from dim_location) as cities
+"""
+
+CHECK_FACT_NOT_EMPTY_SQL = STAR_SQL + "select count(*) as fact_rows from fact"
+
+CHECK_UNIQUE_KEYS_SQL = STAR_SQL + """
+select 'dim_offer' as table_name, cast(offer_key as varchar) as key_value, count(*) as copies
+from dim_offer group by 2 having count(*) > 1
+union all select 'dim_market', cast(market_key as varchar), count(*) from dim_market group by 2 having count(*) > 1
+union all select 'dim_date', cast(date_key as varchar), count(*) from dim_date group by 2 having count(*) > 1
+union all select 'dim_location', cast(location_key as varchar), count(*) from dim_location group by 2
+    having count(*) > 1
+union all select 'dim_property', cast(property_key as varchar), count(*) from dim_property group by 2
+    having count(*) > 1
+union all select 'city_status', city_name, count(*) from city_status group by 2 having count(*) > 1
+"""
+
+CHECK_HIERARCHIES_SQL = STAR_SQL + """
+select 'city' as level, min(city) as member, list_sort(list(distinct region)) as parents
+from dim_location group by lower(city) having count(distinct region) > 1
+union all
+select 'region', min(region), list_sort(list(distinct country))
+from dim_location group by lower(region) having count(distinct country) > 1
+"""

@@ -214,3 +214,122 @@ def stored_rejects(spark: SparkSession, root: str, name: str = "import") -> Data
 def import_snapshot(raw: DataFrame, root: str, name: str = "import") -> dict[str, int]:
     """Validate raw records, replace staging and rejects under ``root``; returns the counts."""
     return write_import(validate_records(raw), root, name, mode="overwrite")
+
+
+# Reference SQL (DuckDB) of the import rules, over the view ``offer_rows``.
+# ``v`` holds every record with its converted fields, ``errors`` and ``failed``.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+_PATTERN = r"[+-]?(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?"
+
+
+def _sql_decimal(name: str) -> str:
+    text = f"replace(r_{name}, ',', '.')"
+    value = f"try_cast(replace({text}, '_', '') as double)"
+    return f"case when regexp_full_match({text}, '{_PATTERN}') and not isinf({value}) then {value} end"
+
+
+_SQL_STRIPPED = ",\n        ".join(f"trim(coalesce({n}, ''), {_WS}) as r_{n}" for n in LISTING_FIELDS)
+_SQL_PARSED = ",\n        ".join(
+    [f"{_sql_decimal(n)} as d_{n}" for n in (*DECIMAL_FIELDS, *BOUNDED_FIELDS, *WHOLE_FIELDS)]
+    + [f"nullif(substring(r_{n}, 1, 50), '') as {n}" for n in TEXT_FIELDS]
+)
+_SQL_MONTHS = " ".join(
+    f"when '{name}' then {number} when '{name[:3]}' then {number}"
+    for number, name in enumerate(
+        ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+         "november", "december"],
+        start=1,
+    )
+)
+
+
+def _sql_error(name: str) -> str:
+    msg = f"'{name}: ' || {{reason}} || ' (raw value: ''' || r_{name} || ''')'"
+    if name in WHOLE_FIELDS:
+        low, high, _ = WHOLE_FIELDS[name]
+        return (
+            f"case when t_{name} is null then {msg.format(reason=repr('missing or invalid'))} "
+            f"when {name} is null then {msg.format(reason=repr(f'out of range {low}..{high}'))} end"
+        )
+    if name == "month":
+        return (
+            f"case when month is null then {msg.format(reason=repr('missing'))} "
+            f"when month_number is null then {msg.format(reason=repr('unknown month name'))} end"
+        )
+    if name in REQUIRED_FIELDS:
+        return f"case when {name} is null then {msg.format(reason=repr('missing or invalid'))} end"
+    return "cast(null as varchar)"
+
+
+VALIDATION_SQL = f"""
+with r as (
+    select source_file, record_number, received_at,
+        {_SQL_STRIPPED}
+    from offer_rows
+),
+p as (
+    select *,
+        {_SQL_PARSED}
+    from r
+),
+t as (
+    select *,
+        trunc(d_floor) as t_floor, trunc(d_rooms) as t_rooms, trunc(d_year) as t_year,
+        trunc(d_population) as t_population,
+        case lower(month) {_SQL_MONTHS} end as month_number
+    from p
+),
+c as (
+    select *,
+        d_price as price, d_price_per_meter as price_per_meter, d_area as area,
+        d_longitude as longitude, d_latitude as latitude,
+        case when t_floor between 0 and 255 then cast(t_floor as smallint) end as floor,
+        case when t_rooms between 0 and 255 then cast(t_rooms as smallint) end as rooms,
+        case when t_year between -32768 and 32767 then cast(t_year as smallint) end as year,
+        case when t_population between -2147483648 and 2147483647 then cast(t_population as integer) end
+            as population
+    from t
+),
+e as (
+    select *,
+        list_filter([{", ".join(_sql_error(n) for n in LISTING_FIELDS)}], lambda x: x is not null) as errors,
+        list_filter([{", ".join(f"case when ({_sql_error(n)}) is not null then '{n}' end" for n in LISTING_FIELDS)}],
+            lambda x: x is not null) as failed
+    from c
+),
+v as (select *, len(errors) = 0 as valid from e)
+"""
+
+SNAPSHOT_IMPORT_SQL = VALIDATION_SQL + f"""
+select source_file, record_number, {", ".join(LISTING_FIELDS)} from v where valid
+"""
+
+IMPORT_SUMMARY_SQL = VALIDATION_SQL + """
+select source_file, count(*) as records, count(*) filter (where valid) as staged,
+    count(*) filter (where not valid) as rejected
+from v group by source_file
+"""
+
+REJECTS_BY_FIELD_SQL = VALIDATION_SQL + """
+select field, count(*) as records from (select unnest(failed) as field from v where not valid) group by field
+"""
+
+IMPORT_REJECTS_SQL = VALIDATION_SQL + f"""
+select source_file, record_number, received_at, errors, failed,
+    {{{", ".join(f"'{n}': r_{n}" for n in LISTING_FIELDS)}}} as raw
+from v where not valid
+"""
+
+_SQL_SAMPLE_FIELDS = ", ".join(
+    f"'{n}: ' || case when r_{n} = '' then '[EMPTY]' when length(r_{n}) > 100 "
+    f"then substring(r_{n}, 1, 100) || '...' else r_{n} end"
+    for n in SAMPLE_FIELDS
+)
+
+REJECT_SAMPLE_SQL = VALIDATION_SQL + f"""
+select row_number() over (order by received_at, source_file, record_number) as position,
+    source_file, record_number, errors, [{_SQL_SAMPLE_FIELDS}] as fields
+from v where not valid
+order by received_at, source_file, record_number
+limit 20
+"""

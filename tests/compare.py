@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, float):
         return ("f", v)
     if hasattr(v, "tolist"):
