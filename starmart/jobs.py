@@ -75,6 +75,26 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.validate_records(tables.read_offer_rows(spark, folder))
 
 
+_IMPORTS: dict[str, str] = {}
+
+
+def imported(spark: SparkSession, folder: str) -> str:
+    """Root of the folder's import (staging and rejects), written once per application."""
+    root = output_root(spark, folder, "import")
+    if root not in _IMPORTS:
+        ingest.import_snapshot(tables.read_offer_rows(spark, folder), root)
+        _IMPORTS[root] = root
+    return root
+
+
+def _kept(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.stored_staging(spark, imported(spark, folder))
+
+
+def _rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.stored_rejects(spark, imported(spark, folder))
+
+
 # Import of raw snapshot records
 
 
@@ -85,28 +105,27 @@ def snapshot_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.rejected_rows(_validated(spark, folder))
+    return _rejects(spark, folder)
 
 
 def import_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.import_summary(_validated(spark, folder))
+    return ingest.stored_summary(spark, imported(spark, folder))
 
 
 def reject_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.reject_sample(ingest.rejected_rows(_validated(spark, folder)))
+    return ingest.reject_sample(_rejects(spark, folder))
 
 
 def rejects_by_field(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.rejects_by_field(ingest.rejected_rows(_validated(spark, folder)))
+    return ingest.rejects_by_field(_rejects(spark, folder))
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.city_name_variants(ingest.staged_rows(_validated(spark, folder)))
+    return audits.city_name_variants(_kept(spark, folder))
 
 
 def city_status_match(spark: SparkSession, folder: str) -> DataFrame:
-    kept = ingest.staged_rows(_validated(spark, folder))
-    return audits.city_status_match(kept, tables.read_city_status(spark, folder))
+    return audits.city_status_match(_kept(spark, folder), tables.read_city_status(spark, folder))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,4 +395,4 @@ def price_m2_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
-    return price_models.predict_recent_prices(ingest.staged_rows(_validated(spark, folder)))
+    return price_models.predict_recent_prices(_kept(spark, folder))

@@ -51,8 +51,8 @@ def validate_records(raw: DataFrame) -> DataFrame:
 
     Input: ``source_file``, ``record_number``, ``received_at`` and the fifteen
     listing fields as text (absent fields may be NULL). Output adds the converted
-    fields (staging types), ``errors`` (empty when valid), ``failed_fields`` and
-    ``raw``, a struct of the stripped raw texts.
+    fields (staging types), ``errors`` (empty when valid), ``raw`` (a struct of
+    the stripped raw texts), ``failed_fields`` and ``valid``.
 
     The rules run as a few successive projections (strip, parse, range-check,
     collect errors) so that each intermediate value is computed once and the
@@ -99,7 +99,14 @@ def validate_records(raw: DataFrame) -> DataFrame:
             return F.when(F.col(name).isNull(), _message(name, "missing or invalid"))
         return F.lit(None).cast("string")
 
-    messages = converted.select("*", *[error(n).alias(f"_e_{n}") for n in LISTING_FIELDS])
+    # Validity is stated directly on the converted values (rather than as "no
+    # errors") so that a filter on it stays small when Catalyst pushes it down.
+    valid = F.col("_month_number").isNotNull()
+    for n in REQUIRED_FIELDS:
+        valid = valid & F.col(n).isNotNull()
+    messages = converted.select(
+        "*", *[error(n).alias(f"_e_{n}") for n in LISTING_FIELDS], valid.alias("valid")
+    )
     errors = F.array_compact(F.array(*[F.col(f"_e_{n}") for n in LISTING_FIELDS]))
     failed = F.array_compact(F.array(*[F.when(F.col(f"_e_{n}").isNotNull(), F.lit(n)) for n in LISTING_FIELDS]))
     return messages.select(
@@ -108,11 +115,12 @@ def validate_records(raw: DataFrame) -> DataFrame:
         errors.alias("errors"),
         F.struct(*[F.col(f"_r_{n}").alias(n) for n in LISTING_FIELDS]).alias("raw"),
         failed.alias("failed_fields"),
+        "valid",
     )
 
 
 def is_valid() -> Column:
-    return F.size("errors") == 0
+    return F.col("valid")
 
 
 def staged_rows(validated: DataFrame) -> DataFrame:
@@ -199,9 +207,7 @@ def stored_staging(spark: SparkSession, root: str, name: str = "import") -> Data
     """The staging table of a written import: its valid records."""
     df = read_import(spark, root, name)
     if df is None:
-        return spark.createDataFrame([], STAGING_SCHEMA).select(
-            F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("record_number"), "*"
-        )
+        raise FileNotFoundError(f"no import under {root}")
     return df.where(F.col(OUTCOME) == STAGED).select(*STAGED_COLUMNS)
 
 
@@ -211,6 +217,16 @@ def stored_rejects(spark: SparkSession, root: str, name: str = "import") -> Data
     return df.where(F.col(OUTCOME) == REJECTED).select(*RECORD_KEYS, "received_at", "errors", "failed_fields", "raw")
 
 
+def stored_summary(spark: SparkSession, root: str, name: str = "import") -> DataFrame:
+    """Read, staged and rejected counts per file of a written import."""
+    df = read_import(spark, root, name)
+    return df.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(OUTCOME) == STAGED).alias("staged"),
+        F.count_if(F.col(OUTCOME) == REJECTED).alias("rejected"),
+    )
+
+
 def import_snapshot(raw: DataFrame, root: str, name: str = "import") -> dict[str, int]:
     """Validate raw records, replace staging and rejects under ``root``; returns the counts."""
     return write_import(validate_records(raw), root, name, mode="overwrite")
