@@ -27,7 +27,9 @@ from starmart.plans import star as star_plans
 from starmart.plans import warehouse as warehouse_plans
 from starmart.plans.star import Star, load_star, read_star
 from starmart.operators.dedup import duplicate_files
+from starmart.functions import month_number
 from starmart.sources import tables
+from starmart.streaming import imports as streams
 from starmart.sources.schemas import LISTING_FIELDS
 from starmart.sources.warehouse import warehouse_root
 
@@ -396,3 +398,47 @@ def price_m2_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     return price_models.predict_recent_prices(_kept(spark, folder))
+
+
+# Streaming: offer_rows read as a stream of delivered files
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.read_deliveries(spark, folder, "offer_rows.parquet")
+
+
+def stream_import(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_root(spark, folder, "stream_import")
+    streams.start_import(_deliveries(spark, folder), root, f"{root}/_progress").awaitTermination()
+    return ingest.stored_staging(spark, root)
+
+
+def _stream_aggregate(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    root = fresh_root(spark, folder, name)
+    streams.start_aggregate(build(_deliveries(spark, folder)), root, name, f"{root}/_progress").awaitTermination()
+    return streams.read_result(spark, root, name)
+
+
+def stream_offers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_aggregate(spark, folder, "offers_by_month", streams.offers_by_month)
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_aggregate(spark, folder, "late_rows", streams.late_rows)
+
+
+def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_aggregate(spark, folder, "reject_monitor", streams.reject_monitor)
+
+
+def star_append_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star from offer_staging, then merge in the newest listing quarter of the import."""
+    root = fresh_root(spark, folder, "append")
+    lookup = tables.read_city_status(spark, folder)
+    load_star(spark, _staging(spark, folder), lookup, root)
+    kept = _kept(spark, folder)
+    quarter_index = F.col("year").cast("int") * 4 + F.floor((month_number(F.col("month")) - 1) / 3)
+    indexed = kept.withColumn("_quarter", quarter_index)
+    newest = indexed.agg(F.max("_quarter")).first()[0]
+    new_rows = indexed.where(F.col("_quarter") == newest).select(*LISTING_FIELDS)
+    return warehouse_plans.append_quarter(spark, new_rows, lookup, root)

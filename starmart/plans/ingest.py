@@ -349,3 +349,8 @@ from v where not valid
 order by received_at, source_file, record_number
 limit 20
 """
+
+INCREMENTAL_IMPORT_SQL = VALIDATION_SQL + f"""
+select source_file, record_number, {", ".join(LISTING_FIELDS)} from v
+where valid and received_at > timestamptz '2023-01-01 00:00:00+00'
+"""
