@@ -23,11 +23,11 @@ class CurrencyStyle:
     prefix: bool
 
 
-# Currency display conventions per locale.
+# Currency display conventions per locale (Polish groups digits with a no-break space).
 CURRENCY_STYLES = {
     "en_US": CurrencyStyle(group=",", decimal=".", symbol="$", prefix=True),
     "en_GB": CurrencyStyle(group=",", decimal=".", symbol="£", prefix=True),
-    "pl_PL": CurrencyStyle(group=" ", decimal=",", symbol="zł", prefix=False),
+    "pl_PL": CurrencyStyle(group="\u00a0", decimal=",", symbol="zł", prefix=False),
     "de_DE": CurrencyStyle(group=".", decimal=",", symbol="€", prefix=False),
 }
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import month_number
 from starmart.plans import ingest
+from starmart.plans.ingest import VALIDATION_SQL
 from starmart.sources import warehouse
 from starmart.sources.schemas import LISTING_FIELDS, RAW_SCHEMA
 
@@ -129,3 +130,26 @@ def reject_monitor(stream: DataFrame) -> DataFrame:
 
 def read_result(spark: SparkSession, root: str, name: str) -> DataFrame:
     return warehouse.read_stored(spark, root, name)
+
+
+# Reference SQL (DuckDB) of the final results of the monitors, over the rows
+# ``v`` of VALIDATION_SQL: a stream over all records ends where a batch over them does.
+STREAM_OFFERS_BY_MONTH_SQL = VALIDATION_SQL + """
+select year, month_number as month, count(*) as offers from v where valid group by all
+"""
+
+STREAM_LATE_ROWS_SQL = VALIDATION_SQL + f"""
+, w as (
+    select year, month_number as month,
+        received_at > make_timestamptz(year, month_number, 1, 0, 0, 0, 'UTC') + interval 1 month
+            + interval {LATE_AFTER_DAYS} day as late
+    from v where valid
+)
+select year, month, count(*) filter (where not late) as on_time, count(*) filter (where late) as late
+from w group by all
+"""
+
+STREAM_REJECT_MONITOR_SQL = VALIDATION_SQL + """
+select cast(timezone('UTC', received_at) as date) as received_date, field, count(*) as records
+from (select received_at, unnest(failed) as field from v where not valid) group by all
+"""
