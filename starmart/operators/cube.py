@@ -59,7 +59,7 @@ def cube_cells(df: DataFrame, levels: Sequence[str], measures: Sequence[Column]
     ``grouping_id`` has one bit per level, the first level the most significant,
     set when that level is its All member.
     """
-    return df.cube(*levels).agg(F.grouping_id().alias("grouping_id"), *(measures or cube_measures()))
+    return df.cube(*levels).agg(F.grouping_id().cast("int").alias("grouping_id"), *(measures or cube_measures()))
 
 
 def members_by_attribute(
