@@ -7,6 +7,11 @@ table of partition sizes (one row per partition) is ordered globally, so the
 work grows with partitions, not rows, and the keys depend only on the order,
 never on how the data was split.
 
+Inputs are usually distinct dimension members or report rows, often few. Their
+count is measured first, and up to ``SINGLE_TASK_ROWS`` rows are numbered by one
+sorted window, a single job whose result depends only on the order; larger
+inputs take the distributed path.
+
 The partition sizes and the numbering must see the very same partitions. Range
 bounds are sampled at run time and the optimizer may prune the two uses of the
 sorted rows differently, so the sorted rows are pinned with a reliable
@@ -24,18 +29,25 @@ from pyspark.sql import functions as F
 # monotonically_increasing_id puts the partition index above the lower 33 bits.
 _PARTITION_SHIFT = 33
 
+# Inputs up to this many rows are numbered in one sorted task.
+SINGLE_TASK_ROWS = 200_000
+
 
 def _sort_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
-def number_rows(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    df: DataFrame, name: str, order: Sequence[Column | str], single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add an int column ``name`` numbering rows from 1 in the given order.
 
     String columns sort in code-point order and NULLs first. The order must be
     total (unique) for the numbers to be reproducible.
     """
     keys = _sort_columns(order)
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("int"))
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)

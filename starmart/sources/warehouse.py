@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,12 +28,14 @@ def stored_rows(spark: SparkSession, root: str, name: str) -> int | None:
     return None if df is None else df.count()
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
+    """Replace the table with the rows of ``df``; returns the rows written (counted during the write)."""
+    observation = Observation(f"rows_{name}")
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_location(root, name))
+    return int(observation.get["rows"])
 
 
 def create_if_missing(spark: SparkSession, root: str, name: str, schema: T.StructType) -> bool:
