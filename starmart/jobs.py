@@ -101,8 +101,10 @@ def _rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_import(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_root(spark, folder, "import")
+    """Replace the application's staging and rejects with a fresh import of the folder."""
+    root = output_root(spark, folder, "import")
     ingest.import_snapshot(tables.read_offer_rows(spark, folder), root)
+    _IMPORTS[root] = root
     return ingest.stored_staging(spark, root)
 
 

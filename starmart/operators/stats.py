@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import sized_broadcast
+
 
 def approx_quantiles(
     df: DataFrame,
@@ -58,8 +60,11 @@ def sigma_trim(
     def passes():
         return F.forall("_rounds", lambda r: F.abs(F.col("_v") - r["m"]) <= k * r["s"])
 
+    # One history row per group: broadcast it when the group count allows.
+    groups = history.count()
     for _ in range(max_rounds):
-        kept = values.join(history.select(*keys, "_rounds"), list(keys)).where(passes())
+        rounds = sized_broadcast(history.select(*keys, "_rounds"), groups)
+        kept = values.join(rounds, list(keys)).where(passes())
         stats = kept.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_m"), F.stddev_pop("_v").alias("_s")
         )

@@ -37,6 +37,65 @@ def attributes() -> dict:
 CELL_LEVELS = ("offer_type", "market_label", "year", "region", "rooms_category")
 
 
+# Where each browsable attribute lives: its dimension and column.
+ATTRIBUTE_COLUMNS = {
+    "offer_type": ("dim_offer", "offer_type"),
+    "market": ("dim_market", "market_label"),
+    "year": ("dim_date", "year"),
+    "quarter": ("dim_date", "quarter_label"),
+    "month": ("dim_date", "label"),
+    "year_month": ("dim_date", "year_month"),
+    "country": ("dim_location", "country"),
+    "region": ("dim_location", "region"),
+    "city": ("dim_location", "city"),
+    "status": ("dim_location", "status_label"),
+    "property_type": ("dim_property", "property_type"),
+    "floor": ("dim_property", "floor"),
+    "area": ("dim_property", "area_category"),
+    "rooms": ("dim_property", "rooms_category"),
+}
+
+
+class UnknownAttributeError(KeyError):
+    """A cube query names an attribute the cube does not have."""
+
+
+def query(star: Star, by: list[str], where: dict[str, list] | None = None) -> DataFrame:
+    """Cube measures grouped by attributes, restricted to chosen members.
+
+    ``by`` names attributes to group on (empty for grand totals) and ``where``
+    maps attributes to the members to keep; a member no row carries is an error
+    and a missing attribute means All. Only the dimensions the query names are
+    joined, each after its own restriction.
+    """
+    where = where or {}
+    unknown = [a for a in [*by, *where] if a not in ATTRIBUTE_COLUMNS]
+    if unknown:
+        raise UnknownAttributeError(f"unknown attribute(s): {unknown}")
+    keys = {"dim_offer": "offer_key", "dim_market": "market_key", "dim_date": "date_key",
+            "dim_location": "location_key", "dim_property": "property_key"}
+    needed: dict[str, list[str]] = {}
+    for attribute in [*by, *where]:
+        dim, column = ATTRIBUTE_COLUMNS[attribute]
+        needed.setdefault(dim, [])
+        if column not in needed[dim]:
+            needed[dim].append(column)
+    df = star.fact
+    for dim, columns in needed.items():
+        members = star.small(dim).select(keys[dim], *columns)
+        for attribute, wanted in where.items():
+            d, column = ATTRIBUTE_COLUMNS[attribute]
+            if d == dim:
+                present = {r[0] for r in members.where(F.col(column).isin(list(wanted))).select(column).distinct().collect()}
+                missing = [w for w in wanted if w not in present]
+                if missing:
+                    raise UnknownAttributeError(f"no member {missing} in {attribute}")
+                members = members.where(F.col(column).isin(list(wanted)))
+        df = df.join(members, keys[dim])
+    grouped = [F.col(ATTRIBUTE_COLUMNS[a][1]).alias(a) for a in by]
+    return df.groupBy(*grouped).agg(*ops.cube_measures())
+
+
 def offer_cube(star: Star) -> DataFrame:
     """The fact with the captions of all five dimensions."""
     return fact_with(star, "dim_offer", "dim_market", "dim_date", "dim_location", "dim_property")
