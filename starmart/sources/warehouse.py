@@ -53,8 +53,17 @@ def warehouse_root(spark: SparkSession, label: str, *parts: str) -> str:
     ``<checkpoint dir>/starmart/<application id>/<label>/...`` so runs never see
     each other's output.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = _checkpoint_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    app = spark.sparkContext.applicationId
+    app = spark.conf.get("spark.app.id", None) or "application"
     return "/".join([base.rstrip("/"), "starmart", app, label, *parts])
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext only expose the setting.
+        found = None
+    return found or spark.conf.get("spark.checkpoint.dir", None)
