@@ -109,14 +109,18 @@ def validate_records(raw: DataFrame) -> DataFrame:
     )
     errors = F.array_compact(F.array(*[F.col(f"_e_{n}") for n in LISTING_FIELDS]))
     failed = F.array_compact(F.array(*[F.when(F.col(f"_e_{n}").isNotNull(), F.lit(n)) for n in LISTING_FIELDS]))
-    return messages.select(
-        *keys,
+    record = F.struct(
+        *[F.col(k) for k in keys],
         *[F.col(n).cast(types[n]).alias(n) for n in LISTING_FIELDS],
         errors.alias("errors"),
         F.struct(*[F.col(f"_r_{n}").alias(n) for n in LISTING_FIELDS]).alias("raw"),
         failed.alias("failed_fields"),
-        "valid",
+        F.col("valid"),
     )
+    # Each record leaves through a one-element generator. A later filter on its
+    # fields (valid, errors) then stays above the projections instead of being
+    # pushed into the scan with every conversion inlined again per reference.
+    return messages.select(F.inline(F.array(record)))
 
 
 def is_valid() -> Column:
