@@ -21,7 +21,8 @@ def duplicate_files(
     key_col: str,
     value_cols: Sequence[str],
     time_col: str,
-    max_rounds: int = 100,
+    max_rounds: int = 10_000,
+    fingerprint_buckets: int | None = None,
 ) -> DataFrame:
     """Files whose records repeat an earlier file record for record.
 
@@ -35,7 +36,8 @@ def duplicate_files(
     a group is then compared exactly with the group's earliest file by a join on
     ``key_col``. Files that differ from it form a new group, so hash collisions
     cost another round but never a wrong answer. No pairs of files are formed
-    beyond one per file.
+    beyond one per file. ``fingerprint_buckets`` coarsens the fingerprint to that
+    many values, which makes collisions common (the answer stays the same).
     """
     cols = [file_col, key_col, *value_cols]
     recs = records.select(*cols, time_col)
@@ -48,7 +50,10 @@ def duplicate_files(
         F.min(time_col).alias("_t"),
     )
     # One row per file from here on.
-    groups = files.select(file_col, "_n", "_t", F.xxhash64("_n", "_s1", "_s2").alias("_group")).checkpoint(eager=True)
+    fingerprint = F.xxhash64("_n", "_s1", "_s2")
+    if fingerprint_buckets:
+        fingerprint = F.pmod(fingerprint, F.lit(fingerprint_buckets))
+    groups = files.select(file_col, "_n", "_t", fingerprint.alias("_group")).checkpoint(eager=True)
     found: DataFrame | None = None
     for _ in range(max_rounds):
         earliest = Window.partitionBy("_group").orderBy("_t", file_col)
@@ -70,6 +75,8 @@ def duplicate_files(
         verdict = verdict.select(file_col, "_first", "_equal").checkpoint(eager=True)
         verified = verdict.where("_equal").select(file_col, F.col("_first").alias("duplicate_of"))
         found = verified if found is None else found.unionByName(verified)
+        if verdict.where(~F.col("_equal")).isEmpty():
+            break
         # Files that differ from their group's earliest file regroup among themselves;
         # verified files leave the search.
         status = verdict.select(file_col, "_equal")
@@ -83,8 +90,6 @@ def duplicate_files(
             .select(file_col, "_n", "_t", "_group")
             .checkpoint(eager=True)
         )
-        if verdict.where(~F.col("_equal")).isEmpty():
-            break
     else:
         raise RuntimeError(f"duplicate search did not settle within {max_rounds} rounds")
     if found is None:

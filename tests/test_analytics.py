@@ -103,7 +103,7 @@ def test_price_model_held_out_accuracy(spark, sf001):
     assert float(np.median(errors)) <= 0.25
 
 
-def test_duplicate_deliveries_match_brute_force(spark, sf001):
+def _duplicates_brute_force(sf001) -> dict[str, str]:
     con = duck(sf001)
     fields = ", ".join(
         f"{c}" for c in ["price", "price_per_meter", "offer_type", "floor", "area", "rooms", "offer_type_of_building",
@@ -122,5 +122,22 @@ def test_duplicate_deliveries_match_brute_force(spark, sf001):
             if diff == 0:
                 expected[b] = a
                 break
+    return expected
+
+
+def test_duplicate_deliveries_match_brute_force(spark, sf001):
     got = {r["source_file"]: r["duplicate_of"] for r in jobs.duplicate_deliveries(spark, sf001).collect()}
-    assert got == expected
+    assert got == _duplicates_brute_force(sf001)
+
+
+def test_duplicate_search_is_exact_under_fingerprint_collisions(spark, sf001):
+    from starmart.operators.dedup import duplicate_files
+    from starmart.sources import tables
+    from starmart.sources.schemas import LISTING_FIELDS
+
+    rows = tables.read_offer_rows(spark, sf001)
+    found = duplicate_files(
+        rows, "source_file", "record_number", list(LISTING_FIELDS), "received_at", fingerprint_buckets=2
+    )
+    got = {r["source_file"]: r["duplicate_of"] for r in found.collect()}
+    assert got == _duplicates_brute_force(sf001)
