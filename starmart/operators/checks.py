@@ -38,12 +38,14 @@ def column_violations(
     required: Sequence[str],
     widths: Mapping[str, int],
 ) -> DataFrame:
-    """Per column: NULLs where the column is required, texts longer than their width.
+    """Per checked column: NULLs where the column is required, texts longer than their width.
 
-    One aggregation pass over the table; every column gets a row, clean or not.
+    A column is checked when it is required or has a width; each checked column
+    gets a row, clean or not. One aggregation pass over the table.
     """
+    checked = [c for c in df.columns if c in required or c in widths]
     aggs: list[Column] = []
-    for c in df.columns:
+    for c in checked:
         nulls = F.count_if(F.col(c).isNull()) if c in required else F.lit(0).cast("bigint")
         too_long = F.count_if(F.length(F.col(c)) > widths[c]) if c in widths else F.lit(0).cast("bigint")
         aggs += [nulls.alias(f"{c}__nulls"), too_long.alias(f"{c}__too_long")]
@@ -55,7 +57,7 @@ def column_violations(
                 F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
                 F.col(f"{c}__too_long").cast("bigint").alias("too_long"),
             )
-            for c in df.columns
+            for c in checked
         ]
     )
     return totals.select(F.explode(rows).alias("r")).select(
