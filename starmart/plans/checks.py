@@ -129,3 +129,53 @@ union all
 select 'region', min(region), list_sort(list(distinct country))
 from dim_location group by lower(region) having count(distinct country) > 1
 """
+
+CHECK_FOREIGN_KEYS_SQL = STAR_SQL + "".join(
+    f"""
+{"union all " if i else ""}select '{fact}' as fact_table, '{dim}' as dimension, f.{key} as key_value, count(*) as rows
+from {source} f anti join {dim} d using ({key}) group by all"""
+    for i, (fact, source, dim, key) in enumerate(
+        (fact_name, source, dim, key)
+        for fact_name, source in (("fact_offer_snapshot", "fact"), ("fact_offer_snapshot_compat", "fact_compat"))
+        for dim, key in DIMENSION_KEYS.items()
+    )
+)
+
+
+def _column_rule_sql(table: str, source: str, required: list[str], widths: dict[str, int], columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        if c not in required and c not in widths:
+            continue
+        nulls = f"count(*) filter (where {c} is null)" if c in required else "0"
+        too_long = f"count(*) filter (where length({c}) > {widths[c]})" if c in widths else "0"
+        parts.append(
+            f"select '{table}' as table_name, '{c}' as column_name, cast({nulls} as bigint) as nulls, "
+            f"cast({too_long} as bigint) as too_long from {source}"
+        )
+    return "\nunion all ".join(parts)
+
+
+def _check_columns_sql() -> str:
+    staging_text = [f.name for f in STAGING_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    parts = [
+        _column_rule_sql(
+            "offer_staging",
+            "offer_staging",
+            [*REQUIRED_FIELDS, "month"],
+            {c: STAGING_TEXT_WIDTH for c in staging_text},
+            STAGING_SCHEMA.fieldNames(),
+        )
+    ]
+    sources = {"fact_offer_snapshot": "fact"}
+    for name in STAR_TABLES:
+        schema = STAR_SCHEMAS[name]
+        required = [f.name for f in schema.fields if not f.nullable]
+        parts.append(
+            _column_rule_sql(name, sources.get(name, name), required, STAR_TEXT_WIDTHS[name], schema.fieldNames())
+        )
+    return STAR_SQL + "\nunion all ".join(parts)
+
+
+# One row per checked column of staging and of every star table.
+CHECK_COLUMNS_SQL = _check_columns_sql()

@@ -295,3 +295,10 @@ TOP_OFFERS_BY_PRICE_SQL = STAR_SQL + """
 select row_number() over (order by price desc, area asc nulls first) as position, price, area
 from fact order by price desc, area asc nulls first limit 10
 """
+
+OFFERS_OVERVIEW_FORMATTED_SQL = STAR_SQL + """
+select o.offer_type, m.market_label, count(*) as offers, sum(f.price) as price,
+    '$' || format('{:,.2f}', round(sum(f.price), 2)) as price_text
+from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
+group by all
+"""

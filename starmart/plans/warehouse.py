@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import number_rows
 from starmart.plans import cube as cube_plans
 from starmart.plans import ingest
+from starmart.plans.ingest import VALIDATION_SQL
 from starmart.plans.star import (
+    STAR_SQL,
     DIMENSION_BUILDERS,
     Dimensions,
     build_fact,
@@ -248,3 +250,30 @@ def refresh_quarter(
     counts = table_counts(spark, root, star_root)
     cube_rows = spark.createDataFrame([("cube_cells", cells.count())], "table_name string, rows bigint")
     return counts.unionByName(cube_rows)
+
+
+# Reference SQL (DuckDB): star table sizes of a load from ``offer_staging``, rows per
+# month of an exported fact, and the manifest report of an import of ``offer_rows``.
+STAR_LOAD_SQL = STAR_SQL + """
+select 'dim_market' as table_name, count(*) as rows from dim_market
+union all select 'dim_offer', count(*) from dim_offer
+union all select 'dim_property', count(*) from dim_property
+union all select 'dim_date', count(*) from dim_date
+union all select 'dim_location', count(*) from dim_location
+union all select 'fact_offer_snapshot', count(*) from fact
+"""
+
+STAR_EXPORT_SQL = STAR_SQL + """
+select d.year_month, count(*) as rows from fact f join dim_date d using (date_key) group by all
+"""
+
+MANIFEST_IMPORT_SQL = VALIDATION_SQL + """
+, per_file as (
+    select source_file, count(*) as records, count(*) filter (where valid) as staged,
+        count(*) filter (where not valid) as rejected
+    from v group by source_file
+)
+select m.file_name, m.snapshot_quarter, m.delivered_at, p.records is not null as arrived,
+    coalesce(p.records, 0) as records, coalesce(p.staged, 0) as staged, coalesce(p.rejected, 0) as rejected
+from snapshot_files m left join per_file p on p.source_file = m.file_name
+"""
