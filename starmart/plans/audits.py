@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import area_band_code, area_band_label, fold, month_number, repair_area
 from starmart.functions.bands import REPAIR_THRESHOLD
+from starmart.operators.joins import sized_broadcast
 from starmart.plans.ingest import VALIDATION_SQL
 from starmart.plans.star import city_status_by_name
 from starmart.sources.lookup import SMALL_TOWN
@@ -59,9 +60,9 @@ def city_name_variants(kept: DataFrame) -> DataFrame:
 def city_status_match(kept: DataFrame, city_status: DataFrame) -> DataFrame:
     """Capital status of each distinct cleaned city name (case ignored, letters kept)."""
     names = kept.select("city_name").distinct()
-    status = city_status_by_name(city_status)
-    # A lookup of capitals is a short fixed list: a bounded broadcast.
-    matched = names.join(F.broadcast(status), fold(names["city_name"]) == status["_name"], "left")
+    # A capitals lookup is short; it is broadcast after its size is measured.
+    status = sized_broadcast(city_status_by_name(city_status), city_status.count())
+    matched = names.join(status, fold(names["city_name"]) == status["_name"], "left")
     return matched.select(
         "city_name",
         F.coalesce(F.col("_code"), F.lit(SMALL_TOWN[0])).alias("status_code"),
