@@ -131,3 +131,24 @@ status as (
 select n.city_name, coalesce(s.status_code, 3) as status_code, coalesce(s.status_name, 'Small town') as status_name
 from names n left join status s on lower(n.city_name) = s.k
 """
+
+_SAME_RECORD = " and ".join(f"ra.{n} is not distinct from rb.{n}" for n in LISTING_FIELDS)
+
+# Pairwise comparison of delivered files over ``offer_rows``: a later file repeats an
+# earlier one when every record number carries the same 15 fields in both.
+DUPLICATE_DELIVERIES_SQL = f"""
+with f as (select source_file, min(received_at) as t, count(*) as n from offer_rows group by 1),
+pairs as (
+    select b.source_file as later, a.source_file as earlier, a.t as earlier_t, b.n
+    from f a join f b on a.n = b.n and (a.t < b.t or (a.t = b.t and a.source_file < b.source_file))
+),
+same as (
+    select p.later, p.earlier, p.earlier_t, p.n, count(*) as equal_records
+    from pairs p
+    join offer_rows rb on rb.source_file = p.later
+    join offer_rows ra on ra.source_file = p.earlier and ra.record_number = rb.record_number and {_SAME_RECORD}
+    group by all
+)
+select later as source_file, first(earlier order by earlier_t, earlier) as duplicate_of
+from same where equal_records = n group by later
+"""
