@@ -105,3 +105,24 @@ def test_quarter_append_keeps_existing_keys(spark, sf001):
     assert report["fact_offer_snapshot"][1] >= report["fact_offer_snapshot"][0]
     orphans = after.fact.join(after["dim_location"], "location_key", "left_anti").count()
     assert orphans == 0
+
+
+def test_incremental_import_survives_a_stop_before_the_ledger(spark, sf001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    rows = tables.read_offer_rows(spark, sf001)
+    root = _root()
+    since = "2023-01-01 00:00:00"
+    original = DataFrameWriter.parquet
+
+    def stop_at_ledger(self, path, *args, **kwargs):
+        if path.rstrip("/").endswith(wh.LEDGER):
+            raise RuntimeError("stopped before the ledger was written")
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        wh.import_incremental(spark, rows, root, since)
+    monkeypatch.setattr(DataFrameWriter, "parquet", original)
+    result = wh.import_incremental(spark, rows, root, since)
+    assert_same_rows(result, duck(sf001).sql(ingest.INCREMENTAL_IMPORT_SQL).fetchall())
