@@ -73,10 +73,6 @@ def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_staging(spark, folder)
 
 
-def _validated(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.validate_records(tables.read_offer_rows(spark, folder))
-
-
 _IMPORTS: dict[str, str] = {}
 
 
