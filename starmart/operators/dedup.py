@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.lineage import pinned
+
 
 def _null_safe_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -53,7 +55,7 @@ def duplicate_files(
     fingerprint = F.xxhash64("_n", "_s1", "_s2")
     if fingerprint_buckets:
         fingerprint = F.pmod(fingerprint, F.lit(fingerprint_buckets))
-    groups = files.select(file_col, "_n", "_t", fingerprint.alias("_group")).checkpoint(eager=True)
+    groups = pinned(files.select(file_col, "_n", "_t", fingerprint.alias("_group")))
     found: DataFrame | None = None
     for _ in range(max_rounds):
         earliest = Window.partitionBy("_group").orderBy("_t", file_col)
@@ -72,7 +74,7 @@ def duplicate_files(
             F.col(f"f.{file_col}").alias(file_col), F.col("f._first").alias("_first"), F.col("f._n"), F.col("f._first_n")
         ).agg(F.min(F.when(same, F.lit(1)).otherwise(F.lit(0))).alias("_equal"))
         verdict = verdict.withColumn("_equal", (F.col("_equal") == 1) & (F.col("_n") == F.col("_first_n")))
-        verdict = verdict.select(file_col, "_first", "_equal").checkpoint(eager=True)
+        verdict = pinned(verdict.select(file_col, "_first", "_equal"))
         verified = verdict.where("_equal").select(file_col, F.col("_first").alias("duplicate_of"))
         found = verified if found is None else found.unionByName(verified)
         if verdict.where(~F.col("_equal")).isEmpty():
@@ -88,8 +90,8 @@ def duplicate_files(
                 F.when(F.col("_equal").isNull(), F.col("_group")).otherwise(F.xxhash64("_group", F.lit("regroup"))),
             )
             .select(file_col, "_n", "_t", "_group")
-            .checkpoint(eager=True)
         )
+        groups = pinned(groups)
     else:
         raise RuntimeError(f"duplicate search did not settle within {max_rounds} rounds")
     if found is None:

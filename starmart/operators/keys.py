@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.lineage import pinned
+
 # monotonically_increasing_id puts the partition index above the lower 33 bits.
 _PARTITION_SHIFT = 33
 
@@ -52,7 +54,7 @@ def number_rows(
     tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT)
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = pinned(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))

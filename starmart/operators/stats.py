@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import sized_broadcast
+from starmart.operators.lineage import pinned
 
 
 def approx_quantiles(
@@ -48,7 +49,7 @@ def sigma_trim(
 
     Returns per group: ``kept`` and ``removed`` counts and ``mean`` of the kept values.
     """
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")).checkpoint(eager=True)
+    values = pinned(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")))
     history = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_total"),
         F.array().cast("array<struct<m:double,s:double>>").alias("_rounds"),
@@ -78,8 +79,8 @@ def sigma_trim(
                 F.col("_m").alias("_mean"),
                 F.coalesce(F.col("_n") != F.col("_kept"), F.lit(True)).alias("_changed"),
             )
-            .checkpoint(eager=True)
         )
+        history = pinned(history)
         if history.where(F.col("_changed")).isEmpty():
             break
     else:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import fold, repair_area
 from starmart.operators.joins import sized_broadcast
+from starmart.operators.lineage import pinned
 
 TRAIN_YEARS = (2021, 2022)
 PREDICT_YEAR = 2023
@@ -72,8 +73,8 @@ def fit(train: DataFrame, shrinkage: float = SHRINKAGE) -> PriceModel:
     )
     # The level tables have one row per city or region; checkpointing them fixes their
     # size, so a city holding much of the data is joined by broadcast, not by a skewed shuffle.
-    cities = cities.checkpoint(eager=True)
-    regions = regions.checkpoint(eager=True)
+    cities = pinned(cities)
+    regions = pinned(regions)
     city_rows, region_rows = cities.count(), regions.count()
     residual = df.join(
         sized_broadcast(cities.select("_city", "_region", "_level"), city_rows), ["_city", "_region"]
