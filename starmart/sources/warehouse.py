@@ -49,13 +49,12 @@ def create_if_missing(spark: SparkSession, root: str, name: str, schema: T.Struc
 def warehouse_root(spark: SparkSession, label: str, *parts: str) -> str:
     """A folder for tables this application writes, under the cluster's checkpoint folder.
 
-    ``spark.checkpoint.dir`` names storage every executor can reach. Tables go to
-    ``<checkpoint dir>/starmart/<application id>/<label>/...`` so runs never see
-    each other's output.
+    ``spark.checkpoint.dir`` names storage every executor can reach; where it is
+    unset, the warehouse folder is used, which is shared as well. Tables go to
+    ``<base>/starmart/<application id>/<label>/...`` so runs never see each
+    other's output.
     """
-    base = _checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    base = _checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     app = spark.conf.get("spark.app.id", None) or "application"
     return "/".join([base.rstrip("/"), "starmart", app, label, *parts])
 
