@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 
 # Pieces kept per Python worker, some 200 bytes each.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 2_000_000
 
 _RUN = re.compile(r"\s\s")
 _JOINED = 2_000
@@ -57,7 +58,8 @@ class TextEncoder:
 
     def _learn(self, firsts: list[str], lists: list[list[str]]) -> None:
         if len(self._pieces) > CACHED_PIECES:
-            self._pieces.clear()
+            # Frequent pieces are met early, so the first half is worth more than the last.
+            self._pieces = dict(islice(self._pieces.items(), CACHED_PIECES // 2))
             self._firsts.clear()
         fresh = [x for x in set(firsts) if x not in self._firsts]
         self._firsts.update(zip(fresh, self._whole(fresh)))
