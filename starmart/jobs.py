@@ -29,6 +29,7 @@ from starmart.plans.star import Star, load_star, read_star
 from starmart.operators.dedup import duplicate_files
 from starmart.functions import month_number
 from starmart.sources import tables
+from starmart.sources.csv import scan_csv_texts
 from starmart.streaming import imports as streams
 from starmart.sources.schemas import LISTING_FIELDS
 from starmart.sources.warehouse import warehouse_root
@@ -38,6 +39,7 @@ DEFAULT_REGION = "Nadbużańskie"
 DEFAULT_REGIONS = ("Nadbużańskie", "Przymorskie")
 INCREMENTAL_SINCE = "2023-01-01 00:00:00"
 CURRENCY_LOCALE = "en_US"
+FILES_PER_BATCH = 200
 
 _STARS: dict[str, Star] = {}
 
@@ -77,12 +79,11 @@ _IMPORTS: dict[str, str] = {}
 
 
 def imported(spark: SparkSession, folder: str) -> str:
-    """Root of the folder's import (staging and rejects), written once per application."""
-    root = output_root(spark, folder, "import")
-    if root not in _IMPORTS:
-        ingest.import_snapshot(tables.read_offer_rows(spark, folder), root)
-        _IMPORTS[root] = root
-    return root
+    """Root of the folder's latest import (staging and rejects) by this application."""
+    key = output_root(spark, folder, "import")
+    if key not in _IMPORTS:
+        snapshot_import(spark, folder)
+    return _IMPORTS[key]
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +98,17 @@ def _rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the application's staging and rejects with a fresh import of the folder."""
-    root = output_root(spark, folder, "import")
+    """Import the folder afresh; later jobs read this import, earlier results keep theirs."""
+    root = fresh_root(spark, folder, "import")
     ingest.import_snapshot(tables.read_offer_rows(spark, folder), root)
-    _IMPORTS[root] = root
+    _IMPORTS[output_root(spark, folder, "import")] = root
     return ingest.stored_staging(spark, root)
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_csv_texts(spark.read.parquet(f"{folder.rstrip('/')}/snapshot_csv.parquet"))
+
+
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _rejects(spark, folder)
 
@@ -296,6 +301,10 @@ def cube_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cube_plans.process_cells(star(spark, folder), fresh_root(spark, folder, "cube"))
 
 
+def sort_members(spark: SparkSession, folder: str) -> DataFrame:
+    return cube_plans.sorted_members(star(spark, folder))
+
+
 def cube_members(spark: SparkSession, folder: str) -> DataFrame:
     return cube_plans.geography_members(star(spark, folder))
 
@@ -402,7 +411,8 @@ def price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.read_deliveries(spark, folder, "offer_rows.parquet")
+    # As a pattern, the path may name a single file or a folder of part files.
+    return streams.read_deliveries(spark, f"{folder.rstrip('/')}/offer_rows.parque[t]", files_per_batch=FILES_PER_BATCH)
 
 
 def stream_import(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-"""Generic warehouse operators that work on any table: keys, joins, cubes, checks."""
+"""Generic warehouse operators that work on any table: keys, cubes, checks."""

@@ -7,12 +7,11 @@ query: an empty result means the rule holds.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import sized_broadcast
-
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values that occur more than once: (table_name, key_value as text, copies)."""
@@ -24,12 +23,20 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def orphan_keys(fact: DataFrame, dim: DataFrame, key: str, dim_rows: int | None = None) -> DataFrame:
-    """Fact key values with no member in the dimension, with the fact rows holding each."""
-    members = sized_broadcast(dim.select(key).distinct(), dim_rows)
-    return fact.join(members, key, "left_anti").groupBy(F.col(key).alias("key_value")).agg(
-        F.count(F.lit(1)).alias("rows")
+def orphan_keys(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Fact key values with no member in their dimension: (dimension, key_value, rows).
+
+    ``dimensions`` maps a name to the dimension and its key column, which the
+    fact has too. The fact is read once; its rows are counted by key before the
+    members are looked up.
+    """
+    held = F.explode(F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(k).alias("key_value")) for n, (_, k) in dimensions.items()]))
+    counted = fact.select(held.alias("k")).groupBy("k.dimension", "k.key_value").agg(F.count(F.lit(1)).alias("rows"))
+    members = reduce(
+        DataFrame.unionByName,
+        [dim.select(F.lit(n).alias("dimension"), F.col(k).alias("key_value")) for n, (dim, k) in dimensions.items()],
     )
+    return counted.join(members, ["dimension", "key_value"], "left_anti")
 
 
 def column_violations(

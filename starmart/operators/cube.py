@@ -25,6 +25,11 @@ def cube_measures() -> list[Column]:
     ]
 
 
+def summed_measures() -> list[Column]:
+    """The cube measures of rows that hold measures themselves."""
+    return [F.sum(c).alias(c) for c in ("offers", "price", "area")]
+
+
 def grand_totals(df: DataFrame, measures: Sequence[Column] | None = None) -> DataFrame:
     return df.agg(*(measures or cube_measures()))
 
@@ -53,32 +58,35 @@ def rollup_hierarchy(
     return cells.withColumn("level", level).drop("_gid")
 
 
-def cube_cells(df: DataFrame, levels: Sequence[str], measures: Sequence[Column] | None = None) -> DataFrame:
+def cube_cells(df: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Measures for every subset of ``levels`` and every combination with rows.
 
     ``grouping_id`` has one bit per level, the first level the most significant,
     set when that level is its All member.
     """
-    return df.cube(*levels).agg(F.grouping_id().cast("int").alias("grouping_id"), *(measures or cube_measures()))
+    # Rows are summed up at the finest level before they are copied to the others.
+    finest = df.groupBy(*levels).agg(*cube_measures())
+    return finest.cube(*levels).agg(F.grouping_id().cast("int").alias("grouping_id"), *summed_measures())
 
 
 def members_by_attribute(
     df: DataFrame,
     attributes: Mapping[str, Column],
-    measures: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Measures per member of each attribute, as (attribute, member, measures) rows.
 
+    Rows of ``df`` hold measures already, one row per dimension member.
+
     ``attributes`` maps an attribute name to its member caption expression. A
     NULL caption is a member of its own. One grouping-sets aggregation covers
     every attribute.
     """
     names = list(attributes)
     cols = [attributes[n].cast("string").alias(f"_a{i}") for i, n in enumerate(names)]
-    prepared = df.select(*cols, "price", "area")
+    prepared = df.select(*cols, "offers", "price", "area")
     keys = [f"_a{i}" for i in range(len(names))]
     cells = prepared.groupingSets([[k] for k in keys], *keys).agg(
-        *(measures or cube_measures()), F.grouping_id().alias("_gid")
+        *summed_measures(), F.grouping_id().alias("_gid")
     )
     n = len(names)
     attribute = None

@@ -23,7 +23,6 @@ def duplicate_files(
     key_col: str,
     value_cols: Sequence[str],
     time_col: str,
-    max_rounds: int = 10_000,
     fingerprint_buckets: int | None = None,
 ) -> DataFrame:
     """Files whose records repeat an earlier file record for record.
@@ -57,7 +56,7 @@ def duplicate_files(
         fingerprint = F.pmod(fingerprint, F.lit(fingerprint_buckets))
     groups = pinned(files.select(file_col, "_n", "_t", fingerprint.alias("_group")))
     found: DataFrame | None = None
-    for _ in range(max_rounds):
+    while True:
         earliest = Window.partitionBy("_group").orderBy("_t", file_col)
         ranked = groups.withColumn("_first", F.first(file_col).over(earliest)).withColumn(
             "_first_n", F.first("_n").over(earliest)
@@ -66,7 +65,9 @@ def duplicate_files(
         if candidates.isEmpty():
             break
         left = recs.select(*cols).join(candidates, file_col).alias("f")
-        right = recs.select(*cols).alias("c")
+        # Only the files that others are compared with are read on this side.
+        first = candidates.select(F.col("_first").alias(file_col)).distinct()
+        right = recs.select(*cols).join(first, file_col, "left_semi").alias("c")
         on = (F.col("f._first") == F.col(f"c.{file_col}")) & (F.col(f"f.{key_col}") == F.col(f"c.{key_col}"))
         joined = left.join(right, on, "left")
         same = _null_safe_equal("f", "c", value_cols) & F.col(f"c.{file_col}").isNotNull()
@@ -92,8 +93,6 @@ def duplicate_files(
             .select(file_col, "_n", "_t", "_group")
         )
         groups = pinned(groups)
-    else:
-        raise RuntimeError(f"duplicate search did not settle within {max_rounds} rounds")
     if found is None:
         return records.sparkSession.createDataFrame([], f"{file_col} string, duplicate_of string")
     return found

@@ -1,20 +1,20 @@
-"""Cutting lineage: reliable checkpoints in the cluster's checkpoint folder."""
+"""Cutting lineage: intermediate tables in the cluster's shared storage."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from starmart.sources.warehouse import warehouse_root
+
 
 def pinned(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` that computes it once.
+    """The rows of ``df``, computed once, written to shared storage and read back from there.
 
-    An eager checkpoint counts the rows and then writes them, which would run the
-    plan twice; the rows are cached for the duration of the checkpoint only. The
-    result reads the checkpoint files, so a lost executor re-reads them instead
-    of recomputing (or re-sampling) the plan.
+    A lost executor re-reads the files instead of computing (or re-sampling) the
+    plan, and the planner knows their size.
     """
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = warehouse_root(df.sparkSession, "pinned", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

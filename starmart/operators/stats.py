@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import sized_broadcast
 from starmart.operators.lineage import pinned
 
 
@@ -30,64 +29,41 @@ def approx_quantiles(
     return out.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def sigma_trim(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    k: float = 3.0,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def sigma_trim(df: DataFrame, keys: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
     """Trim values beyond ``k`` population standard deviations per group until stable.
 
-    Round r computes each group's mean and deviation over the values kept so far
-    and removes every kept value farther than ``k`` deviations from that mean;
-    trimming stops when a round removes nothing. The rows themselves never move:
-    each group carries the history of its (mean, deviation) pairs, and a value is
-    kept when it passed every round. The history table has one row per group and
-    is checkpointed each round, so every round is one aggregation over the values
-    plus a join to that small table.
+    Each round computes a group's mean and deviation over the values kept so far
+    and removes every value farther than ``k`` deviations from that mean, until a
+    round removes nothing. The kept values always lie between two limits, so one
+    row per group is all that passes from round to round. A group whose smallest
+    and largest values lie within its limits is settled and leaves the search;
+    every other group loses at least one of the two, so the rounds end.
 
     Returns per group: ``kept`` and ``removed`` counts and ``mean`` of the kept values.
     """
-    values = pinned(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")))
-    history = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.array().cast("array<struct<m:double,s:double>>").alias("_rounds"),
-        F.lit(None).cast("bigint").alias("_kept"),
-        F.lit(None).cast("double").alias("_mean"),
-        F.lit(True).alias("_changed"),
-    )
-
-    def passes():
-        return F.forall("_rounds", lambda r: F.abs(F.col("_v") - r["m"]) <= k * r["s"])
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
 
-    # One history row per group: broadcast it when the group count allows.
-    groups = history.count()
-    for _ in range(max_rounds):
-        rounds = sized_broadcast(history.select(*keys, "_rounds"), groups)
-        kept = values.join(rounds, list(keys)).where(passes())
-        stats = kept.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_m"), F.stddev_pop("_v").alias("_s")
+    def measured(rows: DataFrame, total: Column) -> DataFrame:
+        found = rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("kept"),
+            total.alias("_total"),
+            F.avg("_v").alias("mean"),
+            F.stddev_pop("_v").alias("_deviation"),
+            F.min("_v").alias("_low"),
+            F.max("_v").alias("_high"),
         )
-        history = (
-            history.join(stats, list(keys), "left")
-            .select(
-                *keys,
-                "_total",
-                F.concat("_rounds", F.array(F.struct(F.col("_m").alias("m"), F.col("_s").alias("s")))).alias("_rounds"),
-                F.col("_n").alias("_kept"),
-                F.col("_m").alias("_mean"),
-                F.coalesce(F.col("_n") != F.col("_kept"), F.lit(True)).alias("_changed"),
-            )
+        farthest = F.greatest(F.col("mean") - F.col("_low"), F.col("_high") - F.col("mean"))
+        # Equal values have no spread, whatever rounding makes of their mean.
+        open_group = (F.col("_low") < F.col("_high")) & (farthest > k * F.col("_deviation"))
+        return pinned(found.withColumn("_open", open_group))
+
+    groups = measured(values, F.count(F.lit(1)))
+    settled = groups.where(~F.col("_open"))
+    while not (groups := groups.where("_open")).isEmpty():
+        limits = groups.select(*keys, "_total", "_low", "_high", F.col("mean").alias("_mean"), "_deviation")
+        inside = F.col("_v").between(F.col("_low"), F.col("_high")) & (
+            F.abs(F.col("_v") - F.col("_mean")) <= k * F.col("_deviation")
         )
-        history = pinned(history)
-        if history.where(F.col("_changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
-    return history.select(
-        *keys,
-        F.col("_kept").alias("kept"),
-        (F.col("_total") - F.col("_kept")).alias("removed"),
-        F.col("_mean").alias("mean"),
-    )
+        groups = measured(values.join(limits, list(keys)).where(inside), F.first("_total"))
+        settled = settled.unionByName(groups.where(~F.col("_open")))
+    return settled.select(*keys, "kept", (F.col("_total") - F.col("kept")).alias("removed"), "mean")

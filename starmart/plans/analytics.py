@@ -47,7 +47,7 @@ def city_price_trend(star: Star) -> DataFrame:
     prev_avg = F.lag("avg_price_m2").over(by_city)
     trend = quarters.withColumn(
         "prev_avg_price_m2", F.when(prev_q == F.col("_q") - 1, prev_avg)
-    ).withColumn("change", F.col("avg_price_m2") / F.col("prev_avg_price_m2") - 1)
+    ).withColumn("change", F.try_divide("avg_price_m2", "prev_avg_price_m2") - 1)
     return trend.select(
         "region",
         "city",

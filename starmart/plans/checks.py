@@ -36,18 +36,13 @@ def unique_keys(star: Star, city_status: DataFrame) -> DataFrame:
 
 def foreign_keys(star: Star, facts: dict[str, DataFrame]) -> DataFrame:
     """Fact key values without a member, per fact table and dimension."""
-    parts = []
-    for fact_name, fact in facts.items():
-        for dim_name, key in DIMENSION_KEYS.items():
-            orphans = ops.orphan_keys(fact, star[dim_name], key, star.rows.get(dim_name))
-            parts.append(
-                orphans.select(
-                    F.lit(fact_name).alias("fact_table"),
-                    F.lit(dim_name).alias("dimension"),
-                    F.col("key_value").cast("int").alias("key_value"),
-                    "rows",
-                )
-            )
+    dimensions = {name: (star[name], key) for name, key in DIMENSION_KEYS.items()}
+    parts = [
+        ops.orphan_keys(fact, dimensions).select(
+            F.lit(name).alias("fact_table"), "dimension", F.col("key_value").cast("int").alias("key_value"), "rows"
+        )
+        for name, fact in facts.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -136,7 +131,7 @@ CHECK_FOREIGN_KEYS_SQL = STAR_SQL + "".join(
 from {source} f anti join {dim} d using ({key}) group by all"""
     for i, (fact, source, dim, key) in enumerate(
         (fact_name, source, dim, key)
-        for fact_name, source in (("fact_offer_snapshot", "fact"), ("fact_offer_snapshot_compat", "fact_compat"))
+        for fact_name, source in (("fact_offer_snapshot", "fact"),)
         for dim, key in DIMENSION_KEYS.items()
     )
 )

@@ -6,10 +6,14 @@ rows, total price and total area.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import cube as ops
+from starmart.operators.keys import number_members
+from starmart.plans.checks import DIMENSION_KEYS
 from starmart.plans.reports import fact_with
 from starmart.plans.star import STAR_SQL, Star
 from starmart.sources import warehouse
@@ -107,8 +111,43 @@ def measures(star: Star) -> DataFrame:
 
 
 def by_attribute(star: Star) -> DataFrame:
-    """Measures per member of every browsable attribute; NULL is a member of its own."""
-    return ops.members_by_attribute(offer_cube(star), attributes())
+    """Measures per member of every browsable attribute; NULL is a member of its own.
+
+    The fact is first summed up by each dimension's key; only these few rows are
+    expanded to the dimension's attributes.
+    """
+    parts = []
+    for dim, key in DIMENSION_KEYS.items():
+        own = {a: caption for a, caption in attributes().items() if ATTRIBUTE_COLUMNS[a][0] == dim}
+        summed = star.fact.groupBy(key).agg(*ops.cube_measures())
+        parts.append(ops.members_by_attribute(summed.join(star[dim], key), own))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sorted_members(star: Star) -> DataFrame:
+    """Every attribute's members in the order of their keys: ``attribute, position, member``.
+
+    Numbers and periods follow their value and not their text, so that ``100+``
+    comes last. Members without offers are listed too; NULL is a member and first.
+    """
+    keys = {
+        "year": ["year"],
+        "quarter": ["year", "quarter"],
+        "month": ["year_month"],
+        "status": ["status_code"],
+        "floor": ["floor"],
+        "area": ["area_code"],
+        "city": ["region", "city"],
+    }
+    parts = []
+    for name, caption in attributes().items():
+        order = [F.col(c) for c in keys.get(name, [])] or [caption]
+        members = star[ATTRIBUTE_COLUMNS[name][0]].select(
+            F.lit(name).alias("attribute"), caption.cast("string").alias("member"), *[c.alias(f"_k{i}") for i, c in enumerate(order)]
+        )
+        numbered = number_members(members.distinct(), "position", [f"_k{i}" for i in range(len(order))])
+        parts.append(numbered.select("attribute", "position", "member"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rollup_time(star: Star) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import fold, repair_area
-from starmart.operators.joins import sized_broadcast
 from starmart.operators.lineage import pinned
 
 TRAIN_YEARS = (2021, 2022)
@@ -42,8 +41,6 @@ class PriceModel:
     cities: DataFrame  # _city, _region, _level, _price_level
     regions: DataFrame  # _region, _region_level, _region_price_level
     overall: dict[str, float]  # _all_level, _all_price_level, _slope, _intercept
-    city_rows: int | None = None
-    region_rows: int | None = None
 
 
 def fit(train: DataFrame, shrinkage: float = SHRINKAGE) -> PriceModel:
@@ -75,9 +72,8 @@ def fit(train: DataFrame, shrinkage: float = SHRINKAGE) -> PriceModel:
     # size, so a city holding much of the data is joined by broadcast, not by a skewed shuffle.
     cities = pinned(cities)
     regions = pinned(regions)
-    city_rows, region_rows = cities.count(), regions.count()
     residual = df.join(
-        sized_broadcast(cities.select("_city", "_region", "_level"), city_rows), ["_city", "_region"]
+        cities.select("_city", "_region", "_level"), ["_city", "_region"]
     ).select(
         "_year", (F.col("_log_m2") - F.col("_level")).alias("_r"), "_log_m2", "_log_price"
     )
@@ -96,15 +92,15 @@ def fit(train: DataFrame, shrinkage: float = SHRINKAGE) -> PriceModel:
         "_slope": line["_slope"] if line else 0.0,
         "_intercept": line["_intercept"] if line else 0.0,
     }
-    return PriceModel(cities=cities, regions=regions, overall=params, city_rows=city_rows, region_rows=region_rows)
+    return PriceModel(cities=cities, regions=regions, overall=params)
 
 
 def predict(model: PriceModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_price`` to each row."""
     df = (
         _features(rows)
-        .join(sized_broadcast(model.cities, model.city_rows), ["_city", "_region"], "left")
-        .join(sized_broadcast(model.regions, model.region_rows), "_region", "left")
+        .join(model.cities, ["_city", "_region"], "left")
+        .join(model.regions, "_region", "left")
     )
     p = {k: F.lit(v).cast("double") for k, v in model.overall.items()}
     trend: Column = p["_intercept"] + p["_slope"] * F.col("_year")

@@ -32,7 +32,7 @@ class UnknownStepError(ValueError):
 
 
 def parse_step(step: str) -> str:
-    name = (step or "all").strip().lower()
+    name = step.strip().lower()
     if name not in STEPS:
         raise UnknownStepError(f"unknown step {step!r}; allowed: All, Import, Schema, Data")
     return name
@@ -85,13 +85,20 @@ def import_manifest(spark: SparkSession, manifest: DataFrame, offer_rows: DataFr
     """Import every delivered file the manifest lists and report each file's outcome.
 
     Records of listed files are validated and appended to staging and rejects in
-    one pass. Files the manifest lists but nobody delivered are reported with
+    one pass, in delivery order. The stored records tell which files an earlier
+    run imported; those are not imported again. Files the manifest lists but nobody delivered are reported with
     ``arrived = false`` and zero counts (and a warning), never imported, and do
     not stop the others; a resent file is imported under its own name.
     """
-    names = manifest.select(F.col("file_name").alias("source_file"))
+    names = manifest.select(F.col("file_name").alias("source_file")).distinct()
+    earlier = ingest.read_import(spark, root)
+    if earlier is not None:
+        names = names.join(earlier.select("source_file").distinct(), "source_file", "left_anti")
     listed = offer_rows.join(names, "source_file", "left_semi")
-    ingest.write_import(ingest.validate_records(listed), root, mode="append")
+    ordered = listed.repartitionByRange("received_at", "source_file", "record_number").sortWithinPartitions(
+        "received_at", "source_file", "record_number"
+    )
+    ingest.write_import(ingest.validate_records(ordered), root, mode="append")
     stored = ingest.read_import(spark, root)
     per_file = stored.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("records"),
@@ -117,7 +124,7 @@ LEDGER = "import_ledger"
 
 
 def import_incremental(spark: SparkSession, offer_rows: DataFrame, root: str, since: str) -> DataFrame:
-    """Append the records of files received after ``since`` and not yet imported.
+    """Append the records of files received after ``since`` (UTC) and not yet imported.
 
     Each file's staged rows and rejects are written to partitions of their own
     with dynamic partition overwrite, and the file enters the ledger only after
@@ -127,7 +134,7 @@ def import_incremental(spark: SparkSession, offer_rows: DataFrame, root: str, si
     imported so far.
     """
     ledger = warehouse.read_stored(spark, root, LEDGER)
-    cutoff = F.to_timestamp(F.lit(since))
+    cutoff = F.to_timestamp(F.lit(f"{since}+00:00"))
     pending = offer_rows.where(F.col("received_at") > cutoff)
     if ledger is not None:
         pending = pending.join(ledger.select("source_file"), "source_file", "left_anti")
@@ -143,8 +150,10 @@ def import_incremental(spark: SparkSession, offer_rows: DataFrame, root: str, si
         outcome.alias(ingest.OUTCOME),
         F.col("source_file").alias("delivery"),
     )
+    # Rebalancing gathers the rows of a file and splits only the large ones.
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "delivery")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ingest.OUTCOME, "delivery")
         .parquet(warehouse.table_location(root, "import"))
@@ -168,7 +177,8 @@ def export_star(spark: SparkSession, star_root: str, target: str) -> DataFrame:
         warehouse.write_table(star[name], target, name)
     fact = star.fact.join(star.small("dim_date").select("date_key", "year_month"), "date_key")
     columns = [*STAR_SCHEMAS["fact_offer_snapshot"].fieldNames(), "year_month"]
-    warehouse.write_table(fact.select(*columns), target, "fact_offer_snapshot", partition_by=["year_month"])
+    # Rebalancing gathers the rows of a month and splits only the large ones.
+    warehouse.write_table(fact.select(*columns).hint("rebalance", "year_month"), target, "fact_offer_snapshot", partition_by=["year_month"])
     for name in STAR_TABLES:
         original = star[name]
         copy = warehouse.read_stored(spark, target, name).select(*original.columns)
@@ -190,8 +200,8 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
     """Merge newly staged offers into an existing star, keeping every existing key.
 
     New members of each dimension get keys after the largest existing key, in the
-    dimension's own order; existing members keep theirs. New fact rows are those
-    not already in the fact. Returns rows before and after per table.
+    dimension's own order; existing members keep theirs, and a spelling that differs
+    only in case is no new member. New fact rows are those not already in the fact. Returns rows before and after per table.
     """
     before = read_star(spark, star_root)
     report = []
@@ -201,7 +211,7 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
         existing = before[name]
         candidates = DIMENSION_BUILDERS[name](staging, city_status).drop(key)
         natural = [c for c in STAR_SCHEMAS[name].fieldNames() if c != key]
-        fresh = candidates.join(existing.select(*natural), _null_safe(candidates, existing, natural), "left_anti")
+        fresh = candidates.join(existing.select(*natural), _same_member(candidates, existing, natural), "left_anti")
         top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
         numbered = number_rows(fresh, key, natural).withColumn(key, F.col(key) + F.lit(top))
         numbered.select(*STAR_SCHEMAS[name].fieldNames()).write.mode("append").parquet(
@@ -217,7 +227,10 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
     )
     fact = before.fact
     built = build_fact(staging, dims)
-    new_facts = built.join(fact, _null_safe(built, fact, fact.columns), "left_anti")
+    # Only the months of the new offers can hold facts that equal new ones.
+    months = built.select("date_key").distinct()
+    same_months = fact.join(months, "date_key", "left_semi").select(*fact.columns)
+    new_facts = built.join(same_months, _null_safe(built, same_months, fact.columns), "left_anti")
     new_facts.write.mode("append").parquet(warehouse.table_location(star_root, "fact_offer_snapshot"))
     after = read_star(spark, star_root)
     for name in STAR_TABLES:
@@ -225,6 +238,13 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def _same_member(left: DataFrame, right: DataFrame, columns: list[str]):
+    """Equality of all columns, texts ignoring case and NULL equal to NULL."""
+    texts = {name for name, kind in left.dtypes if kind == "string"}
+    sides = [[F.lower(df[c]) if c in texts else df[c] for c in columns] for df in (left, right)]
+    return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in zip(*sides)])
+
+
 def _null_safe(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 

@@ -18,7 +18,9 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The stored table, or None when it was never created."""
     try:
         return spark.read.parquet(table_location(root, name))
-    except AnalysisException:
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

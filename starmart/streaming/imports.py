@@ -14,7 +14,7 @@ table after each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,7 +64,8 @@ def start_import(
             F.lit(batch_id).alias("batch"),
         )
         (
-            out.write.mode("overwrite")
+            out.sortWithinPartitions(ingest.OUTCOME, "received_at", *ingest.RECORD_KEYS)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(ingest.OUTCOME, "batch")
             .parquet(target)
@@ -106,8 +107,10 @@ def late_rows(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
     """
     valid = ingest.validate_records(stream).where(ingest.is_valid())
     month = month_number(F.col("month"))
-    listing_month = F.make_timestamp(F.col("year").cast("int"), month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    deadline = F.add_months(listing_month, 1).cast("timestamp") + F.make_interval(days=F.lit(late_after_days))
+    # The following month; hours, unlike days, are the same in every session time zone.
+    year = F.col("year").cast("int") + F.when(month == 12, 1).otherwise(0)
+    following = F.make_timestamp(year, month % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    deadline = following + F.make_interval(hours=F.lit(24 * late_after_days))
     flagged = valid.select(
         F.col("year"), month.alias("month"), (F.col("received_at") > deadline).alias("_late")
     )
@@ -116,12 +119,17 @@ def late_rows(stream: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Data
     )
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def reject_monitor(stream: DataFrame) -> DataFrame:
     """Rejected records per delivery day (UTC) and failing field."""
     rejects = ingest.validate_records(stream).where(~ingest.is_valid())
     return (
         rejects.select(
-            F.to_date(F.col("received_at")).alias("received_date"), F.explode("failed_fields").alias("field")
+            utc_date(F.col("received_at")).alias("received_date"), F.explode("failed_fields").alias("field")
         )
         .groupBy("received_date", "field")
         .agg(F.count(F.lit(1)).alias("records"))

@@ -72,6 +72,13 @@ def test_sigma_trim_matches_brute_force_on_made_up_groups(spark):
         assert math.isclose(got[g][2], mean, rel_tol=1e-9)
 
 
+def test_groups_without_spread_are_kept_whole(spark):
+    """Three times 0.1 has a mean that rounding moves off 0.1."""
+    rows = [("same", 0.1)] * 3 + [("one", 7.0)] + [("none", None)]
+    got = sigma_trim(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()
+    assert {r["g"]: (r["kept"], r["removed"]) for r in got} == {"same": (3, 0), "one": (1, 0)}
+
+
 def test_outlier_trim_matches_brute_force(spark, sf001):
     sql = analytics.STAR_SQL + """
     select l.region, l.city, f.price / f.area as v

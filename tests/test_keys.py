@@ -5,18 +5,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import number_rows, with_position
+from starmart.operators.keys import number_members, number_rows, with_position
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 100_000])
-def test_numbers_follow_order_for_any_partitioning(spark, single_task_rows):
+@pytest.mark.parametrize("number", [number_members, number_rows])
+def test_numbers_follow_order_for_any_partitioning(spark, number):
     # Made-up labels, with NULLs and non-ASCII letters to exercise the order.
     values = [f"m{i:04d}" for i in range(500)] + ["Łódź", "Zakopane", None, "ábc"]
     expected = sorted([v for v in values if v is not None])
     expected = [None, *expected]
     for parts in (1, 3, 17):
         df = spark.createDataFrame([(v,) for v in values], "label string").repartition(parts)
-        rows = number_rows(df, "key", ["label"], single_task_rows).orderBy("key").collect()
+        rows = number(df, "key", ["label"]).orderBy("key").collect()
         assert [r["key"] for r in rows] == list(range(1, len(values) + 1))
         assert [r["label"] for r in rows] == expected
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.plans import cube
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -38,3 +39,29 @@ def test_import_scan_is_pruned(spark, sf001):
     df = jobs.rejects_by_field(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(outcome" in plan
+
+
+@pytest.mark.parametrize("name", ["report_price_m2_by_month", "report_price_m2_by_city", "report_price_m2_by_floor"])
+def test_building_a_report_runs_nothing(spark, sf001, name):
+    jobs.star(spark, sf001)
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        getattr(jobs, name)(spark, sf001)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("build", [cube.cells, cube.by_attribute])
+def test_cube_sums_up_before_it_expands(spark, sf001, build):
+    plan = build(jobs.star(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    for part in plan.split("Expand")[1:]:
+        assert "Aggregate" in part
+
+
+def test_members_in_key_order(spark, sf001):
+    rows = jobs.sort_members(spark, sf001).orderBy("attribute", "position").collect()
+    area = [r["member"] for r in rows if r["attribute"] == "area"]
+    assert area[-1] == "100+" and area[-2] == "90-99"
+    floors = [int(r["member"]) for r in rows if r["attribute"] == "floor" and r["member"]]
+    assert floors == sorted(floors) and len(floors) == len(set(floors))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.plans import ingest
 from starmart.sources import tables
 from starmart.streaming import imports as streams
@@ -33,3 +35,11 @@ def test_restart_imports_new_files_once(spark, sf001):
     result = ingest.stored_staging(spark, root)
     assert 0 < staged_once < result.count()
     assert_same_rows(result, duck(sf001).sql(ingest.SNAPSHOT_IMPORT_SQL).fetchall())
+
+
+@pytest.mark.parametrize("name", ["stream_import", "stream_offers_by_month", "stream_late_rows", "stream_reject_monitor"])
+def test_streams_read_a_table_of_part_files_in_several_batches(spark, sf0001, monkeypatch, name):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.read_offer_rows(spark, sf0001).repartition(5).write.parquet(f"{folder}/offer_rows.parquet")
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 2)
+    assert_same_rows(getattr(jobs, name)(spark, folder), getattr(jobs, name)(spark, sf0001).collect())

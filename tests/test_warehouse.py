@@ -40,10 +40,11 @@ def test_job_steps_in_sequence(spark, sf0001):
     assert again == after_data
 
 
-def test_unknown_step_writes_nothing(spark, sf0001):
+@pytest.mark.parametrize("step", ["load", "", " "])
+def test_unknown_step_writes_nothing(spark, sf0001, step):
     root = _root()
     with pytest.raises(wh.UnknownStepError):
-        wh.run_job(spark, tables.read_offer_rows(spark, sf0001), tables.read_city_status(spark, sf0001), root, "load")
+        wh.run_job(spark, tables.read_offer_rows(spark, sf0001), tables.read_city_status(spark, sf0001), root, step)
     assert not os.path.exists(root)
 
 
@@ -76,6 +77,33 @@ def test_manifest_import_reports_every_listed_file(spark, sf001):
         assert any("never arrived" in str(w.message) for w in caught)
 
 
+def test_repeated_manifest_import_changes_nothing(spark, sf0001):
+    manifest, rows, root = tables.read_snapshot_files(spark, sf0001), tables.read_offer_rows(spark, sf0001), _root()
+    first = wh.import_manifest(spark, manifest, rows, root).collect()
+    assert_same_rows(wh.import_manifest(spark, manifest, rows, root), first)
+
+
+def test_results_of_an_import_outlive_the_next_one(spark, sf0001):
+    summary = jobs.import_summary(spark, sf0001)
+    jobs.snapshot_import(spark, sf0001)
+    assert_same_rows(summary, jobs.import_summary(spark, sf0001).collect())
+
+
+def test_appended_quarter_equals_a_full_load(spark, sf001):
+    """Also when the new quarter spells its towns in capitals."""
+    from starmart.plans.star import load_star
+
+    staging, lookup = tables.read_staging(spark, sf001), tables.read_city_status(spark, sf001)
+    late = (F.col("year") == 2023) & F.lower("month").isin("october", "november", "december")
+    late_rows = staging.where(late).withColumn("city_name", F.upper("city_name"))
+    appended, whole = _root(), _root()
+    load_star(spark, staging.where(~late), lookup, appended)
+    wh.append_quarter(spark, late_rows, lookup, appended)
+    load_star(spark, staging.where(~late).unionByName(late_rows), lookup, whole)
+    found, expected = read_star(spark, appended), read_star(spark, whole)
+    assert found.rows == expected.rows
+
+
 def test_export_reads_back_by_month(spark, sf001):
     result = jobs.star_export(spark, sf001)
     star = jobs.star(spark, sf001)
