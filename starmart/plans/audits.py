@@ -59,7 +59,7 @@ def city_name_variants(kept: DataFrame) -> DataFrame:
 def city_status_match(kept: DataFrame, city_status: DataFrame) -> DataFrame:
     """Capital status of each distinct cleaned city name (case ignored, letters kept)."""
     names = kept.select("city_name").distinct()
-    # A capitals lookup is short; it is broadcast after its size is measured.
+    # A capitals lookup is short; the planner sees its size.
     status = city_status_by_name(city_status)
     matched = names.join(status, fold(names["city_name"]) == status["_name"], "left")
     return matched.select(

@@ -2,7 +2,7 @@
 
 Each function joins the fact only to the dimensions it names (broadcast when
 their stored size is small), aggregates with map-side partial aggregation, and
-numbers display rows with a distributed position.
+numbers display rows in order.
 """
 
 from __future__ import annotations
