@@ -40,9 +40,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of equal length."""
-    return packing.pack_documents(documents, tokenizer_file())
+    return packing.pack_documents(documents, tokenizer_file(), cached_pieces=CACHED_PIECES)
 
 
+# Fewer than where packing runs alone: the workers' memory also holds what earlier stages left.
+CACHED_PIECES = 500_000
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("language", drop_unidentified),

@@ -33,7 +33,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 class TextEncoder:
     """Encodes texts into ids held as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -42,14 +42,16 @@ class TextEncoder:
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.n_ids = size
+        self.cached_pieces = cached_pieces
         self._pieces: dict[str, bytes] = {}
         self._firsts: dict[str, bytes] = {}
 
     @classmethod
-    def shared(cls, path: str) -> TextEncoder:
+    def shared(cls, path: str, cached_pieces: int = CACHED_PIECES) -> TextEncoder:
         """One encoder per Python process, so that its cache outlives a task."""
         if path not in _ENCODERS:
             _ENCODERS[path] = cls(path)
+        _ENCODERS[path].cached_pieces = cached_pieces
         return _ENCODERS[path]
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
@@ -57,9 +59,9 @@ class TextEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, firsts: list[str], lists: list[list[str]]) -> None:
-        if len(self._pieces) > CACHED_PIECES:
+        if len(self._pieces) > self.cached_pieces:
             # Frequent pieces are met early, so the first half is worth more than the last.
-            self._pieces = dict(islice(self._pieces.items(), CACHED_PIECES // 2))
+            self._pieces = dict(islice(self._pieces.items(), self.cached_pieces // 2))
             self._firsts.clear()
         fresh = [x for x in set(firsts) if x not in self._firsts]
         self._firsts.update(zip(fresh, self._whole(fresh)))

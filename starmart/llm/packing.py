@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.encoding import TextEncoder, tokenizer_file
+from starmart.llm.encoding import CACHED_PIECES, TextEncoder, tokenizer_file
 from starmart.llm.texts import read_documents, slices
 
 SEQUENCE_TOKENS = 1024
@@ -83,12 +83,12 @@ def pack_lengths(lengths: list[int], size: int) -> tuple[list[int], list[int]]:
     return sequences, offsets
 
 
-def cut_documents(documents: DataFrame, vocabulary: str, size: int, end_id: int) -> DataFrame:
+def cut_documents(documents: DataFrame, vocabulary: str, size: int, end_id: int, cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """One row per piece of at most ``size`` ids of each document."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.shared(vocabulary)
+        encoder = TextEncoder.shared(vocabulary, cached_pieces)
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):
@@ -109,7 +109,11 @@ def cut_documents(documents: DataFrame, vocabulary: str, size: int, end_id: int)
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    documents: DataFrame,
+    vocabulary: str,
+    size: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    cached_pieces: int = CACHED_PIECES,
 ) -> DataFrame:
     """The place of every piece: its sequence and its offset there, gapless from 0.
 
@@ -124,7 +128,7 @@ def pack_documents(
         sequences, offsets = pack_lengths(pieces["length"].tolist(), size)
         return pieces.assign(sequence_id=np.array(sequences, np.int64) + (group << 40), offset=offsets)
 
-    pieces = cut_documents(documents, vocabulary, size, end_id)
+    pieces = cut_documents(documents, vocabulary, size, end_id, cached_pieces)
     # Windows of one long document spread over the groups too.
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
     return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack, _PACKED)

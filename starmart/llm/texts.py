@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Text handled at once by vectorised code, which needs some forty bytes of memory per byte of text.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 # An odd base has an inverse modulo 2**64, so that a word's hash is a difference of two prefix sums.
 _BASE = 0x9E3779B97F4A7C15
@@ -21,9 +22,6 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 # Bytes that belong to words: letters, digits and every byte of a non-ASCII character.
 _WORD_BYTE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
@@ -48,14 +46,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(n, SLICE_BYTES).bit_length()
-    if size not in _POWERS:
-        _POWERS.clear()
-        up, down = (np.full(size, x, np.uint64) for x in (_BASE, _INVERSE))
-        up[0] = down[0] = 1
-        _POWERS[size] = np.cumprod(up), np.cumprod(down)
-    return _POWERS[size]
+@cache
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(SLICE_BYTES + 1)
+
+
+def _new_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse."""
+    up, down = (np.full(n, x, np.uint64) for x in (_BASE, _INVERSE))
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
 
 
 @dataclass
@@ -85,7 +85,7 @@ def hash_words(texts: pa.Array, prefix_bytes: int = 5) -> Words:
     opens[edges] = inside[1:-1][edges]
     closes[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(n + 1)
+    up, down = _slice_powers() if n <= SLICE_BYTES else _new_powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
 
