@@ -18,18 +18,33 @@ from starmart.llm.texts import read_documents
 from starmart.sources.warehouse import warehouse_root
 
 
+# Fewer than where packing runs alone: the workers' memory also holds what earlier stages left.
+CACHED_PIECES = 250_000
+
+# Documents sent to Python at once; each is a whole text, and both sides hold a copy of the batch.
+BATCH_DOCUMENTS = 1_000
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """A setting of the session, as it is read when a stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, trained on the folder's labels, does not reject."""
+    _send_small_batches(spark)
     return toxicity.keep_civil(documents, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
 
 
 def drop_unidentified(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is told with a sufficient margin."""
+    _send_small_batches(spark)
     return language.keep_identified(documents)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _send_small_batches(spark)
     return simhash.keep_one_of_each(documents, warehouse_root(spark, "simhash", uuid.uuid4().hex))
 
 
@@ -40,12 +55,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of equal length."""
+    _send_small_batches(spark)
     return packing.pack_documents(documents, tokenizer_file(), cached_pieces=CACHED_PIECES)
 
 
-# Fewer than where packing runs alone: the workers' memory also holds what earlier stages left.
-CACHED_PIECES = 500_000
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("language", drop_unidentified),

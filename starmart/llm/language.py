@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.sampling import fold, sample_ids
-from starmart.llm.texts import read_documents
+from starmart.llm.texts import read_documents, slices
 
 DICTIONARY_BYTES = 48_000
 SAMPLE_PER_LANGUAGE = 300
@@ -100,7 +100,7 @@ def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         guesser = LanguageGuesser(dictionaries)
         for texts in batches:
-            found = [guesser.guess(x) for x in plain_texts(texts).to_pylist()]
+            found = [guesser.guess(x) for part in slices(texts) for x in plain_texts(part).to_pylist()]
             yield pa.array([dict(zip(("lang", "score", "accepted"), x)) for x in found], _GUESS_ARROW)
 
     return guess(text)
