@@ -47,7 +47,7 @@ def learn_dictionaries(documents: DataFrame, learnable: Column | None = None) ->
     """Raw dictionary content per language from a bounded sample of documents with a language."""
     rows = documents.where(learnable) if learnable is not None else documents
     rows = rows.where(F.length("text").between(1, SAMPLE_CHARS) & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    ids = sample_ids(rows.select("doc_id", "lang").distinct(), "lang", SAMPLE_PER_LANGUAGE)
+    ids = sample_ids(rows, "lang", SAMPLE_PER_LANGUAGE)
     # The sample's ids are few by construction.
     sample = rows.join(F.broadcast(ids), ["doc_id", "lang"]).toPandas().sort_values(["lang", "doc_id", "text"])
     found = {}

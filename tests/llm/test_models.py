@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import language, likelihood, quality, toxicity
+from starmart.llm import language, likelihood, quality, sampling, toxicity
 from tests.llm.conftest import ODD_ROWS
 
 # Invented syllables of two languages and invented rude words.
@@ -60,6 +60,20 @@ def test_language_on_held_out_texts(labelled, odd, empty):
     assert language.keep_identified(empty).count() == 0
 
 
+def test_sample_holds_the_lowest_hashes_of_each_label(spark):
+    """As a full sort gives them, with a frequent label, a rare one, repeated rows and NULLs."""
+    ids = spark.range(30_000).select((F.col("id") % 20_000).alias("doc_id"))
+    label = F.when(F.col("doc_id") < 20, "rare").when(F.col("doc_id") % 5 > 0, "frequent")
+    rows = ids.withColumn("lang", label).unionByName(spark.createDataFrame([(None, "rare")], "doc_id long, lang string"))
+    hashed = rows.where("doc_id is not null and lang is not null").distinct().withColumn("h", F.xxhash64("doc_id")).collect()
+    expected = set()
+    for lang in ("rare", "frequent"):
+        expected |= {(r["doc_id"], lang) for r in sorted((r for r in hashed if r["lang"] == lang), key=lambda r: r["h"])[:50]}
+    found = [tuple(r) for r in sampling.sample_ids(rows, "lang", 50).select("doc_id", "lang").collect()]
+    assert len(found) == 70 and set(found) == expected
+    assert sampling.sample_ids(rows.limit(0), "lang", 50).count() == 0
+
+
 def test_likelihood_prefers_words_in_their_order(labelled, odd, empty):
     """Texts of alternating words score higher than the same words shuffled."""
     rng = random.Random(4)
