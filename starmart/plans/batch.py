@@ -11,6 +11,8 @@ from starmart.plans.star import STAR_SQL, Star
 REPORTS = ("offers_by_city", "price_m2_by_city")
 UNKNOWN_REGION = "unknown region"
 UNKNOWN_REPORT = "unknown report"
+# A join key that all cities share; captions are stripped, so none equals it.
+EVERY_REGION = " "
 
 
 def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
@@ -21,23 +23,13 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
     single row carrying the error. City statistics are computed once for all
     requests and joined to the (request, region) pairs.
     """
-    loc = star["dim_location"]
-    # Region captions form a small domain (the regions of one country); an empty
-    # request list expands to all of them as an array literal.
-    region_keys = sorted({r[0] for r in loc.select(caption_key(F.col("region"))).distinct().collect()})
-    asked = requests.select(
-        "request_id",
-        "report",
-        F.when(F.size("regions") == 0, F.array(*[F.lit(k) for k in region_keys]))
-        .otherwise(F.transform("regions", caption_key))
-        .alias("_keys"),
-    )
-    known = F.array(*[F.lit(k) for k in region_keys])
-    checked = asked.withColumn(
+    regions = star["dim_location"].select(caption_key(F.col("region")).alias("_key")).distinct()
+    named = requests.select("regions", F.explode(F.transform("regions", caption_key)).alias("_key"))
+    # Whether a list names an unknown region depends on the list alone.
+    unknown = named.join(regions, "_key", "left_anti").select("regions").distinct().withColumn("_unknown", F.lit(True))
+    checked = requests.join(unknown, "regions", "left").withColumn(
         "error",
-        F.when(~F.col("report").isin(*REPORTS), F.lit(UNKNOWN_REPORT)).when(
-            F.size(F.array_except("_keys", known)) > 0, F.lit(UNKNOWN_REGION)
-        ),
+        F.when(~F.col("report").isin(*REPORTS), F.lit(UNKNOWN_REPORT)).when(F.col("_unknown"), F.lit(UNKNOWN_REGION)),
     )
     failed = checked.where(F.col("error").isNotNull()).select(
         "request_id",
@@ -48,15 +40,13 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("avg_price_m2"),
         "error",
     )
-    pairs = (
-        checked.where(F.col("error").isNull())
-        .select("request_id", "report", F.explode(F.array_distinct("_keys")).alias("_key"))
-    )
+    keys = F.when(F.size("regions") == 0, F.array(F.lit(EVERY_REGION))).otherwise(F.array_distinct(F.transform("regions", caption_key)))
+    pairs = checked.where(F.col("error").isNull()).select("request_id", "report", F.explode(keys).alias("_key"))
     cities = (
         fact_with(star, "dim_location", columns={"dim_location": ["region", "city"]})
         .groupBy("region", "city")
         .agg(F.count(F.lit(1)).alias("offers"), F.avg("price_m2").alias("avg_price_m2"))
-        .withColumn("_key", caption_key(F.col("region")))
+        .withColumn("_key", F.explode(F.array(caption_key(F.col("region")), F.lit(EVERY_REGION))))
     )
     answered = pairs.join(cities, "_key")
     rows = answered.where(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import ingest, reports
+from starmart.plans import warehouse as wh
 from starmart.plans.star import (
     Dimensions,
     EmptyFactError,
@@ -163,9 +164,9 @@ def test_csv_quoting_and_column_order(spark):
 
 
 def test_bulk_load_fails_on_bad_value(spark, golden):
-    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
 
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING(.|\\n)*363000,0"):
         bulk_load_csv(spark, golden["path"]).collect()
 
 
@@ -181,3 +182,47 @@ def test_dimensions_read_back_from_storage_give_same_fact(spark, golden):
         location=star["dim_location"],
     )
     assert sorted(build_fact(golden["staging"], dims).collect()) == sorted(star.fact.collect())
+
+
+def _counts(report):
+    return {r["table_name"]: r["rows"] for r in report.collect()}
+
+
+def test_whole_job_counts(spark, golden):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "warehouse")
+    rows = golden["raw"].withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    assert _counts(wh.run_job(spark, rows, default_city_status(spark), root)) == {
+        "staging": 8,
+        "rejects": 3,
+        "dim_market": 2,
+        "dim_offer": 2,
+        "dim_property": 7,
+        "dim_date": 3,
+        "dim_location": 4,
+        "fact_offer_snapshot": 7,
+    }
+
+
+def test_refresh_replaces_the_warehouse_by_one_quarter(spark, golden):
+    """The second quarter delivers three of the records, two of them equal."""
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "warehouse")
+    first = golden["raw"].withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    second = first.where(F.col("record_number") <= 4).withColumn("source_file", F.lit("offers_2022q2.csv"))
+    manifest = spark.createDataFrame(
+        [("offers_2022q1.csv", "Q1 2022"), ("offers_2022q2.csv", "Q2 2022")], "file_name string, snapshot_quarter string"
+    )
+    rows, lookup = first.unionByName(second), default_city_status(spark)
+    assert _counts(wh.refresh_quarter(spark, manifest, rows, lookup, root, "Q1 2022"))["fact_offer_snapshot"] == 7
+    found = _counts(wh.refresh_quarter(spark, manifest, rows, lookup, root, "Q2 2022"))
+    # Two facts that share year and rooms: one cell in the four groupings by these alone, two in the other 28.
+    assert found.pop("cube_cells") == 60
+    assert found == {
+        "staging": 3,
+        "rejects": 0,
+        "dim_market": 2,
+        "dim_offer": 2,
+        "dim_property": 2,
+        "dim_date": 2,
+        "dim_location": 2,
+        "fact_offer_snapshot": 2,
+    }
