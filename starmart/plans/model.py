@@ -44,55 +44,45 @@ class PriceModel:
 
 
 def fit(train: DataFrame, shrinkage: float = SHRINKAGE) -> PriceModel:
-    """Fit city levels, region levels and the yearly trend on training offers."""
-    df = _features(train).withColumn("_log_price", F.log("price")).withColumn(
-        "_log_m2", F.col("_log_price") - F.col("_log_area")
-    )
-    regions = df.groupBy("_region").agg(
-        F.avg("_log_m2").alias("_region_level"), F.avg("_log_price").alias("_region_price_level")
-    )
-    cities = (
-        df.groupBy("_city", "_region")
+    """Fit city levels, region levels and the yearly trend on training offers.
+
+    The offers are read once, into sums by city and year; every estimate is a
+    mean over that small table.
+    """
+    log_price, log_m2 = F.log("price"), F.log("price") - F.col("_log_area")
+    # One row per city and year; storing it fixes its size, so later joins see how small it is.
+    sums = pinned(
+        _features(train)
+        .groupBy("_region", "_city", "_year")
         .agg(
-            F.sum("_log_m2").alias("_sum"),
-            F.count("_log_m2").alias("_n"),
-            F.avg("_log_price").alias("_price_level"),
-        )
-        .join(regions, "_region")
-        .select(
-            "_city",
-            "_region",
-            ((F.coalesce("_sum", F.lit(0.0)) + shrinkage * F.col("_region_level")) / (F.col("_n") + shrinkage)).alias(
-                "_level"
-            ),
-            "_price_level",
+            F.coalesce(F.sum(log_m2), F.lit(0.0)).alias("_m2"),
+            F.count(log_m2).alias("_n_m2"),
+            F.coalesce(F.sum(log_price), F.lit(0.0)).alias("_price"),
+            F.count(log_price).alias("_n_price"),
         )
     )
-    # The level tables have one row per city or region; checkpointing them fixes their
-    # size, so a city holding much of the data is joined by broadcast, not by a skewed shuffle.
-    cities = pinned(cities)
-    regions = pinned(regions)
-    residual = df.join(
-        cities.select("_city", "_region", "_level"), ["_city", "_region"]
-    ).select(
-        "_year", (F.col("_log_m2") - F.col("_level")).alias("_r"), "_log_m2", "_log_price"
+    level, price_level = _mean("_m2", "_n_m2"), _mean("_price", "_n_price")
+    regions = pinned(sums.groupBy("_region").agg(level.alias("_region_level"), price_level.alias("_region_price_level")))
+    shrunk = (F.sum("_m2") + shrinkage * F.first("_region_level")) / (F.sum("_n_m2") + shrinkage)
+    cities = pinned(
+        sums.join(regions, "_region").groupBy("_city", "_region").agg(shrunk.alias("_level"), price_level.alias("_price_level"))
+    )
+    residuals = sums.join(cities.select("_city", "_region", "_level"), ["_city", "_region"]).withColumn(
+        "_r", F.col("_m2") - F.col("_n_m2") * F.col("_level")
     )
-    yearly = residual.groupBy("_year").agg(F.avg("_r").alias("_r"))
-    trend = yearly.agg(
-        F.coalesce(F.covar_pop("_year", "_r") / F.nullif(F.var_pop("_year"), F.lit(0.0)), F.lit(0.0)).alias("_slope"),
-        F.avg("_year").alias("_my"),
-        F.avg("_r").alias("_mr"),
-    ).select("_slope", (F.col("_mr") - F.col("_slope") * F.col("_my")).alias("_intercept"))
+    yearly = residuals.groupBy("_year").agg(_mean("_r", "_n_m2").alias("_r"))
+    slope = F.coalesce(F.covar_pop("_year", "_r") / F.nullif(F.var_pop("_year"), F.lit(0.0)), F.lit(0.0))
+    trend = yearly.where("_r is not null").agg(
+        slope.alias("_slope"), (F.avg("_r") - slope * F.avg("_year")).alias("_intercept")
+    )
+    overall = sums.agg(level.alias("_all_level"), price_level.alias("_all_price_level"))
     # Four scalars of the fitted model.
-    overall = residual.agg(F.avg("_log_m2").alias("_all_level"), F.avg("_log_price").alias("_all_price_level")).first()
-    line = trend.first()
-    params = {
-        "_all_level": overall["_all_level"],
-        "_all_price_level": overall["_all_price_level"],
-        "_slope": line["_slope"] if line else 0.0,
-        "_intercept": line["_intercept"] if line else 0.0,
-    }
-    return PriceModel(cities=cities, regions=regions, overall=params)
+    return PriceModel(cities=cities, regions=regions, overall=trend.first().asDict() | overall.first().asDict())
+
+
+def _mean(total: str, count: str) -> Column:
+    """The mean over groups of offers from their sums and counts; NULL without offers."""
+    return F.try_divide(F.sum(total), F.sum(count))
 
 
 def predict(model: PriceModel, rows: DataFrame) -> DataFrame:
