@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import language, likelihood, quality, sampling, toxicity
+from starmart.llm import language, likelihood, quality, sampling, toxicity, word_counts
 from tests.llm.conftest import ODD_ROWS
 
 # Invented syllables of two languages and invented rude words.
@@ -89,6 +89,15 @@ def test_likelihood_prefers_words_in_their_order(labelled, odd, empty):
     assert likelihood.score_documents(empty).count() == 0
 
 
+def test_words_are_counted_exactly(spark, scratch):
+    """More different words than any table of fixed size keeps apart, each with its own count."""
+    rows = spark.range(0, 1_500_000, 1, 6).select((F.col("id") % 1500).alias("doc_id"), F.concat(F.lit("w"), "id").alias("w"))
+    docs = rows.groupBy("doc_id").agg(F.concat_ws(" ", F.collect_list("w"), F.lit("often often")).alias("text"))
+    counts = word_counts.count_words(word_counts.store_blocks(docs, scratch()), scratch())
+    found = counts.where("place = 1").groupBy("total").count().collect()
+    assert {r["total"]: r["count"] for r in found} == {1: 1_500_000, 3000: 1}
+
+
 def test_quality_counts():
     counts = dict(zip(quality.COUNTS, quality.count_text("a b c\nx y #\na b c\n\na b c a b")))
     assert (counts["n_words"], counts["word_chars"], counts["n_symbols"], counts["n_dup_lines"]) == (13, 15, 1, 1)
