@@ -1,17 +1,19 @@
 """Masked pseudo-likelihood of documents under a small window network.
 
-The network predicts every word from the words on both of its sides, as if the
-word itself were masked. Words fall into ``CLASSES`` classes: the most frequent
-ones have a class of their own, the others share classes by frequency. The
-network, trained in numpy, gives the class from the neighbours' classes; counts
-give the word within its class. A document's score is the sum of the conditional
-log-probabilities of its words.
-
-Nothing is learned from a sample: words, and classes with their neighbours, are
-counted over all documents. The counts are sufficient for training, because
-positions with equal neighbours give the network equal inputs. Word counts are
-kept in ``BUCKETS`` buckets of the words' hashes, so that what every task is sent
-is bounded.
+The network predicts every word from ``SIDE`` words on each of its sides, as if
+the word itself were masked. It compares the hidden state of the neighbours with
+a vector of the word; a softmax over words, each weighted by its count, turns
+that into the word's probability. A document's score is the sum of the
+conditional log-probabilities of its words.
+
+Words are counted exactly over all documents. The network is trained on all
+documents too: tasks train copies on their own texts, and the copies are averaged
+between rounds. A word's vector is the sum of two rows of a table that its hash
+names, so words outside any list have one, and two words hardly ever share both.
+
+The softmax's sum runs over ``CANDIDATES`` words drawn by their counts and
+weighted by their chance to be drawn, which makes it an unbiased estimate; up to
+that many different words it is the exact sum.
 
 NULL texts and texts without words have no word and the log-likelihood 0.
 Repeated rows score alike. An empty table gives no row.
@@ -19,6 +21,7 @@ Repeated rows score alike. An empty table gives no row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,137 +31,261 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import Words, hash_words, read_documents, slices
+from starmart.llm.word_counts import count_words, store_blocks
+from starmart.sources.warehouse import warehouse_root
 
-CLASSES = 128
-BANDS = 24
-BUCKET_BITS = 20
-BUCKETS = 1 << BUCKET_BITS
-HIDDEN = 24
+SIDE = 3
+WIDTH = 16
+CANDIDATES = 128
 
-# The class before the first and after the last word of a text.
-EDGE = 0
+# Words trained on at once, words drawn to compare them with, and the learning rate.
+STEP = 1024
+DRAWN = 32
+RATE = 0.1
 
-_CELLS = "cell long, n long"
-_SCORED = "doc_id long, n_words long, log_likelihood double"
+# A small corpus is gone through repeatedly until so many words were trained on, or so many times.
+LEAST_TRAINED = 1_000_000
+MOST_PASSES = 50
+WORDS_PER_TASK = 4_000_000
+
+# Eighths of the blocks that each round trains on: short rounds first, while copies would drift apart.
+ROUNDS = ((0, 1), (1, 3), (3, 8))
 
+CHUNK = 1024
+
+_SCORED = "doc_id long, n_words long, log_likelihood double"
 
-def _buckets(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
+@dataclass
+class Network:
+    """All parameters as rows of one table, with the squared gradients that each row has seen.
 
-def _counted(texts: DataFrame, size: int, cells_of) -> np.ndarray:
-    """How often each cell of 0..size-1 occurs over all texts; tasks add up their own counts first."""
+    First come ``size`` rows for words as neighbours and ``size`` for words as
+    outcomes, then a row of zeros for places outside a text, one row for each
+    place of the window, and the bias.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                total += np.bincount(cells_of(hash_words(part)), minlength=size)
-        found = np.flatnonzero(total)
-        for i in range(0, len(found), 1 << 16):
-            some = found[i : i + (1 << 16)]
-            yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["cell", "n"])
+    size: int
+    table: np.ndarray
+    seen: np.ndarray
 
-    rows = texts.mapInArrow(count, _CELLS).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
+    @classmethod
+    def new(cls, vocabulary: int) -> Network:
+        """One row for some sixteen words, within limits that keep the table small enough to send."""
+        size = 1 << int(np.clip(np.ceil(np.log2(vocabulary / 16 + 1)), 10, 18))
+        table = np.random.default_rng(5).normal(0, 0.1, (2 * size + 2 * SIDE + 2, WIDTH)).astype(np.float32)
+        table[2 * size] = 0
+        table[2 * size + 1 : -1] = 1
+        return cls(size, table, np.full(len(table), 1e-2, np.float32))
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """Both rows of each word as a neighbour, and last those of a place outside a text."""
+        mask = np.uint64(self.size - 1)
+        found = np.stack([hashes & mask, (hashes >> np.uint64(32)) & mask], axis=1).astype(np.int64)
+        return np.concatenate([found, np.full((1, 2), 2 * self.size)])
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        return self.table[rows[:, 0]] + self.table[rows[:, 1]]
+
+    def hidden(self, near: np.ndarray) -> np.ndarray:
+        """The state for every place but the outer ``SIDE`` on both ends of ``near``, the vectors of successive words."""
+        n = len(near) - 2 * SIDE
+        state = np.repeat(self.table[-1:], n, axis=0)
+        for at, place in zip(_OFFSETS, self.table[2 * self.size + 1 : -1]):
+            state += near[at : at + n] * place
+        return np.tanh(state, out=state)
+
+    def move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Adagrad with one rate for each row."""
+        self.seen[rows] += np.einsum("nd,nd->n", gradient, gradient) / WIDTH
+        self.table[rows] -= gradient * (RATE / np.sqrt(self.seen[rows]))[:, None]
+
+    def train(self, words: Words, rng: np.random.Generator) -> None:
+        """One pass over the words of some texts."""
+        distinct, line, _ = _in_line(words)
+        if not len(distinct):
+            return
+        rows, outside = self.rows(distinct), len(distinct)
+        for start in range(0, len(line) - 2 * SIDE, STEP):
+            part = line[start : start + STEP + 2 * SIDE]
+            used, at = np.unique(part, return_inverse=True)
+            inner = at[SIDE:-SIDE]
+            real = (part[SIDE:-SIDE] != outside).astype(np.float32)[:, None]
+            near = self.vectors(rows[used])[at]
+            state = self.hidden(near)
+            own = self.vectors(rows[used] + self._outcomes(used, outside))[inner]
+            drawn = line[rng.integers(0, len(line), DRAWN)]
+            drawn, times = np.unique(drawn[drawn != outside], return_counts=True)
+            others = self.vectors(rows[drawn] + self.size)
+            # The word's own score is the zero point, so that it needs no place among the others.
+            odds = _product(state, others.T)
+            odds -= np.einsum("nd,nd->n", state, own)[:, None]
+            odds = np.exp(np.minimum(odds, 60, out=odds), out=odds)
+            odds *= times.astype(np.float32)
+            chance = 1 / (1 + np.einsum("nk->n", odds))[:, None]
+            odds *= chance * real
+            missed = (chance - 1) * real
+            back = (missed * own + _product(odds, others)) * (1 - state * state)
+            towards = np.zeros_like(near)
+            places = np.empty((2 * SIDE, WIDTH), np.float32)
+            for i, offset in enumerate(_OFFSETS):
+                towards[offset : offset + len(back)] += back * self.table[2 * self.size + 1 + i]
+                places[i] = np.einsum("nd,nd->d", back, near[offset : offset + len(back)])
+            as_near, as_outcome = _sums(at, towards, len(used)), _sums(inner, missed * state, len(used))
+            # The place outside a text has the highest number and keeps its zeros.
+            n = len(used) - int(used[-1] == outside)
+            against = np.einsum("nk,nd->kd", odds, state, optimize=False)
+            for side in (0, 1):
+                self.move(rows[used[:n], side], as_near[:n])
+                self.move(rows[used[:n], side] + self.size, as_outcome[:n])
+                self.move(rows[drawn, side] + self.size, against)
+            last = len(self.table)
+            self.move(np.arange(last - 2 * SIDE - 1, last), np.concatenate([places, back.sum(axis=0, keepdims=True)]) / STEP)
+
+    def _outcomes(self, used: np.ndarray, outside: int) -> np.ndarray:
+        return np.where(used != outside, self.size, 0)[:, None]
+
+
+# Where the neighbours of a place begin in a line of words that starts SIDE places before it.
+_OFFSETS = [i for i in range(2 * SIDE + 1) if i != SIDE]
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in pieces that BLAS gives to one thread; on small matrices, threads mostly wait for each other."""
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    rows = (1 << 18) // max(1, b.size)
+    for i in range(0, len(a), rows):
+        np.matmul(a[i : i + rows], b, out=out[i : i + rows])
     return out
 
 
-@dataclass
-class WordClasses:
-    """The class of each bucket and the log-probability of the bucket within its class."""
+def _in_line(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, all texts as one line of their numbers with gaps between texts, and each word's place in it."""
+    distinct, numbers = np.unique(words.hashes, return_inverse=True)
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    places = np.arange(len(numbers)) + SIDE * (text + 1)
+    line = np.full(len(numbers) + SIDE * len(words.bounds), len(distinct))
+    line[places] = numbers
+    return distinct, line, places
 
-    classes: np.ndarray
-    within: np.ndarray
 
-    @classmethod
-    def of(cls, counts: np.ndarray) -> WordClasses:
-        own = CLASSES - BANDS - 1
-        # Rare and unseen words share classes by the logarithm of their count.
-        classes = CLASSES - BANDS + np.minimum(np.log2(counts + 1).astype(np.int64), BANDS - 1)
-        frequent = np.argsort(-counts, kind="stable")[:own]
-        frequent = frequent[counts[frequent] > 0]
-        classes[frequent] = 1 + np.arange(len(frequent))
-        seen = counts + 1.0
-        return cls(classes.astype(np.uint8), np.log(seen / np.bincount(classes, seen, CLASSES)[classes]).astype(np.float32))
-
-    def neighbours(self, words: Words) -> np.ndarray:
-        """Left class, own class and right class of every word as one number."""
-        own = self.classes[_buckets(words)].astype(np.int64)
-        left, right = np.full(len(own), EDGE), np.full(len(own), EDGE)
-        left[1:], right[:-1] = own[:-1], own[1:]
-        filled = words.bounds[:-1][np.diff(words.bounds) > 0]
-        left[filled] = EDGE
-        right[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = EDGE
-        return (left * CLASSES + right) * CLASSES + own
-
-
-def train_network(counts: np.ndarray, steps: int = 200, rate: float = 0.03, seed: int = 5) -> np.ndarray:
-    """Log-probabilities of the middle class, by left and right class, after training on all counts.
-
-    A hidden layer over the embeddings of both neighbours, a softmax over the
-    classes, and Adam on the whole of the counts.
+def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of ``values`` for each number below n in ``at``."""
+    order = np.argsort(at, kind="stable")
+    found, starts = np.unique(at[order], return_index=True)
+    out = np.zeros((n, values.shape[1]), np.float32)
+    if len(found):
+        out[found] = np.add.reduceat(values[order], starts, axis=0)
+    return out
+
+
+def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
+    """A network trained on the texts of all blocks.
+
+    After each round, a row becomes the average of the tasks' copies, weighted by
+    how much each task had to say about it.
     """
-    rng = np.random.default_rng(seed)
-    table = counts.reshape(CLASSES, CLASSES, CLASSES)
-    left, right = np.nonzero(table.sum(axis=2))
-    seen = table[left, right].astype(np.float32)
-    every = np.log((table.sum(axis=(0, 1)) + 1) / (table.sum() + CLASSES)).astype(np.float32)
-    values = [
-        rng.normal(0, 0.3, (CLASSES, HIDDEN)).astype(np.float32),
-        rng.normal(0, 0.3, (CLASSES, HIDDEN)).astype(np.float32),
-        np.zeros(HIDDEN, np.float32),
-        rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-        every.copy(),
-    ]
-    means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
-    seen /= max(1.0, float(seen.sum()))
-    weight = seen.sum(axis=1, keepdims=True)
-
-    def forward(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(values[0][a] + values[1][b] + values[2])
-        logits = hidden @ values[3] + values[4]
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    for t in range(1, steps + 1 if len(left) else 1):
-        hidden, logs = forward(left, right)
-        error = np.exp(logs) * weight - seen
-        back = (error @ values[3].T) * (1 - hidden**2)
-        gradients = [np.zeros_like(values[0]), np.zeros_like(values[1]), back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-        np.add.at(gradients[0], left, back)
-        np.add.at(gradients[1], right, back)
-        for v, g, m, s in zip(values, gradients, means, squares):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            v -= rate * (m / (1 - 0.9**t)) / (np.sqrt(s / (1 - 0.99**t)) + 1e-8)
-    a, b = np.divmod(np.arange(CLASSES * CLASSES), CLASSES)
-    return forward(a, b)[1].ravel()
+    context = blocks.sparkSession.sparkContext
+    network = Network.new(vocabulary)
+    passes = min(MOST_PASSES, max(1, LEAST_TRAINED // max(1, n_words)))
+    eighth = F.pmod(F.xxhash64("block"), F.lit(8))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        total = weights = 0
+        for values in rows.column("changes"):
+            change = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, WIDTH + 1).astype(np.float64)
+            total, weights = total + change * change[:, -1:], weights + change[:, -1:]
+        mean = (total / np.maximum(weights, 1e-30)).astype(np.float32)
+        return pa.table({"chunk": rows.column("chunk")[:1], "changes": pa.array([mean.tobytes()], pa.binary())})
+
+    for number, (low, high) in enumerate(ROUNDS):
+        sent = context.broadcast(network)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start, rng = sent.value, np.random.default_rng(number)
+            own = Network(start.size, start.table.copy(), start.seen.copy())
+            held = []
+            for batch in batches:
+                for part in slices(batch.column(0)):
+                    words = hash_words(part)
+                    own.train(words, rng)
+                    if passes > 1:
+                        held.append(words)
+            for _ in range(passes - 1):
+                for words in held:
+                    own.train(words, rng)
+            changes = np.column_stack([own.table - start.table, own.seen - start.seen])
+            for i in range(0, len(changes), CHUNK):
+                if changes[i : i + CHUNK, -1].any():
+                    columns = [pa.array([i]), pa.array([changes[i : i + CHUNK].tobytes()], pa.binary())]
+                    yield pa.record_batch(columns, names=["chunk", "changes"])
+
+        texts = blocks.where((eighth >= low) & (eighth < high)).select("text").coalesce(max(1, n_words // WORDS_PER_TASK))
+        schema = "chunk long, changes binary"
+        merged = texts.mapInArrow(train, schema).groupBy("chunk").applyInArrow(merge, schema).toArrow()
+        table, seen = network.table.copy(), network.seen.copy()
+        for chunk, values in zip(merged.column("chunk").to_pylist(), merged.column("changes").to_pylist()):
+            change = np.frombuffer(values, np.float32).reshape(-1, WIDTH + 1)
+            table[chunk : chunk + len(change)] += change[:, :-1]
+            seen[chunk : chunk + len(change)] += change[:, -1]
+        network = Network(network.size, table, seen)
+    return network
+
+
+def draw_candidates(counts: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words drawn by their counts, and each one's share of all words divided by its chance to be drawn."""
+    even = (F.pmod(F.xxhash64("word"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    drawn = counts.where("place = 1").select("word", "total", (-F.log(even) / F.col("total")).alias("key"))
+    rows = drawn.orderBy("key", "word").limit(CANDIDATES + 1).toArrow()
+    words, totals, keys = (rows.column(c).to_numpy() for c in ("word", "total", "key"))
+    chance = 1.0
+    if len(words) > CANDIDATES:
+        words, totals, chance = words[:-1], totals[:-1], -np.expm1(-totals[:-1] * keys[-1])
+    return words.view(np.uint64), (totals / max(1, n_words) / chance).astype(np.float32)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_likelihood`` of every document under a model of all of them."""
-    context = documents.sparkSession.sparkContext
-    text = F.col("text").cast("string").alias("text")
-    texts = documents.select(text)
-    classes = WordClasses.of(_counted(texts, BUCKETS, _buckets))
-    # Both tables have a fixed size, 5 and 8 MB.
-    shared = context.broadcast(classes)
-    network = context.broadcast(train_network(_counted(texts, CLASSES**3, lambda words: shared.value.neighbours(words))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in slices(batch.column(1)):
-                words = hash_words(part)
-                logs = network.value[shared.value.neighbours(words)] + shared.value.within[_buckets(words)]
-                sums = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])[words.bounds]
-                ids = batch.column(0).slice(at, len(part))
-                at += len(part)
-                yield pa.record_batch([ids, pa.array(np.diff(words.bounds)), pa.array(np.diff(sums))], names=["doc_id", "n_words", "log_likelihood"])
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(score, _SCORED)
+    spark = documents.sparkSession
+    root = warehouse_root(spark, "likelihood", uuid.uuid4().hex)
+    blocks = store_blocks(documents, f"{root}/blocks")
+    counts = count_words(blocks, f"{root}/counts")
+    n_words, vocabulary = counts.where("place = 1").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    candidates, weights = draw_candidates(counts, n_words)
+    shared = spark.sparkContext.broadcast(train_network(blocks, n_words, vocabulary))
+
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        network = shared.value
+        others = network.vectors(network.rows(candidates)[:-1] + network.size).T
+        known = totals.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, logs = known[order], np.log(totals.column("total").to_numpy()[order] / max(1, n_words))
+        lengths, sums = [], []
+        for part in slices(texts.column("text").combine_chunks()):
+            words = hash_words(part)
+            distinct, line, places = _in_line(words)
+            rows = network.rows(distinct)
+            near, own = network.vectors(rows), network.vectors(rows[:-1] + network.size)
+            alone = logs[np.searchsorted(known, distinct)]
+            found = np.zeros(len(line))
+            for start in range(0, len(line) - 2 * SIDE if len(distinct) else 0, STEP):
+                at = line[start : start + STEP + 2 * SIDE]
+                state = network.hidden(near[at])
+                inner = np.minimum(at[SIDE:-SIDE], len(distinct) - 1)
+                scores = _product(state, others)
+                top = scores.max(axis=1)
+                scores -= top[:, None]
+                whole = top + np.log(np.exp(scores, out=scores) @ weights)
+                fit = np.einsum("nd,nd->n", state, own[inner]) - whole
+                # The estimated sum may lack the word itself; no probability exceeds one.
+                found[start + SIDE : start + SIDE + len(inner)] = np.minimum(alone[inner] + fit, 0)
+            n = np.diff(words.bounds)
+            lengths.append(n)
+            sums.append(np.bincount(np.repeat(np.arange(len(n)), n), found[places], len(n)).astype(float))
+        columns = [texts.column("doc_id"), np.concatenate(lengths), np.concatenate(sums)]
+        return pa.table(columns, names=["doc_id", "n_words", "log_likelihood"])
+
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORED)
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,24 @@ def test_likelihood_prefers_words_in_their_order(labelled, odd, empty):
     assert likelihood.score_documents(empty).count() == 0
 
 
+def test_likelihood_tells_shuffled_content_words(spark):
+    """Only the rare words of a large vocabulary change places; frequent words and all counts stay."""
+    rng = random.Random(6)
+    topics = [[f"t{t}n{i}" for i in range(20)] for t in range(100)]
+
+    def text(nouns: list[str]) -> str:
+        return " ".join(f"the {a} of" for a in nouns)
+
+    usual = [rng.choices(topics[i % 100], k=20) for i in range(3000)]
+    mixed = [rng.choices(topics[i % 100], k=20) for i in range(100)]
+    every = [w for nouns in mixed for w in nouns]
+    rng.shuffle(every)
+    mixed = [every[i * 20 : i * 20 + 20] for i in range(100)]
+    docs = spark.createDataFrame([(i, text(nouns)) for i, nouns in enumerate(usual + mixed)], "doc_id long, text string")
+    scores = {r["doc_id"]: r["log_likelihood"] / r["n_words"] for r in likelihood.score_documents(docs).collect()}
+    assert np.mean([scores[i] for i in range(3000)]) > np.mean([scores[3000 + i] for i in range(100)]) + 0.5
+
+
 def test_words_are_counted_exactly(spark, scratch):
     """More different words than any table of fixed size keeps apart, each with its own count."""
     rows = spark.range(0, 1_500_000, 1, 6).select((F.col("id") % 1500).alias("doc_id"), F.concat(F.lit("w"), "id").alias("w"))
