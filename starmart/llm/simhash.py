@@ -251,7 +251,9 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
 def near_duplicates(
     documents: DataFrame, folder: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``doc_id``, ``print``, ``text_hash`` and ``component_id``, the least id of the group, for every row.
+    """``doc_id``, ``print``, ``text_hash``, the group's ``root`` and its least id, ``component_id``, for every row.
+
+    Groups may share their least id where ids repeat; ``root`` is a group's own.
 
     NULL ids take part and never name a group unless all its ids are NULL.
     Intermediate tables go to ``folder``.
@@ -267,7 +269,7 @@ def near_duplicates(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(rooted.join(groups, "root").select("print", "component_id"), "print")
+    return rows.join(rooted.join(groups, "root").select("print", "root", "component_id"), "print")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +285,7 @@ def keep_one_of_each(documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the least id, with all its columns."""
     found = near_duplicates(documents, folder)
     # NULL ids come last; repeated rows are equal here and are thinned out below.
-    chosen = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("alone")).agg(
+    chosen = found.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")).alias("first")
     )
     # The two keys are never NULL, so the join and the removal of repeated rows share one shuffle.

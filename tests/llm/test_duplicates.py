@@ -116,3 +116,9 @@ def test_mix_odd_rows(odd, empty, scratch):
     assert taken.columns == odd.columns
     assert taken.count() == sum(r["copies"] for r in mixed.collect())
     assert mix_documents(empty, scratch()).count() == 0
+
+
+def test_unrelated_texts_of_one_id_are_both_kept(spark, scratch):
+    texts = [" ".join(f"{w}{i}" for i in range(60)) for w in ("apple", "stone")]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (2, texts[1])], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.keep_one_of_each(docs, scratch()).collect()} == {(1, t) for t in texts}
