@@ -5,10 +5,10 @@ tables as ``<name>.parquet`` (``offer_rows``, ``offer_staging``, ``city_status``
 ``snapshot_files``, ``report_requests``), and returns a DataFrame.
 
 Jobs over the star first load it from ``offer_staging`` into a warehouse folder
-under ``spark.checkpoint.dir`` (each table only if it is still empty, so within
-one application the star is built once and every report reads the stored
-tables), then query the stored tables. Jobs that write (imports, loads,
-exports) write under that folder too, each run into a folder of its own.
+under ``spark.checkpoint.dir``, then query the stored tables. Within one
+application the star is built once for every state of its input tables. Jobs that
+write (imports, loads, exports) write under that folder too, each run into a folder
+of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, audits, batch, checks, ingest, reports
+from starmart.plans import analytics, areas, audits, batch, checks, ingest, places, reports, validation, valuation
 from starmart.plans import cube as cube_plans
 from starmart.plans import model as price_models
 from starmart.plans import star as star_plans
@@ -60,9 +60,14 @@ def fresh_root(spark: SparkSession, folder: str, name: str) -> str:
     return output_root(spark, folder, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def star_root(spark: SparkSession, folder: str) -> str:
+    """Where the star of the folder's present tables is stored."""
+    return output_root(spark, folder, f"star-{tables.fingerprint(spark, folder, 'offer_staging', 'city_status')}")
+
+
 def star(spark: SparkSession, folder: str) -> Star:
-    """The star loaded from the folder's staging table and city lookup."""
-    root = output_root(spark, folder, "star")
+    """The star loaded from the folder's staging table and city lookup; a new one once these have changed."""
+    root = star_root(spark, folder)
     if root not in _STARS:
         staging = tables.read_staging(spark, folder)
         lookup = tables.read_city_status(spark, folder)
@@ -79,13 +84,17 @@ _IMPORTS: dict[str, str] = {}
 
 
 def imported(spark: SparkSession, folder: str) -> str:
-    """Root of the folder's latest import (staging and rejects) by this application."""
-    key = output_root(spark, folder, "import")
+    """Root of this application's latest import of the folder's present records."""
+    key = _import_key(spark, folder)
     if key not in _IMPORTS:
         snapshot_import(spark, folder)
     return _IMPORTS[key]
 
 
+def _import_key(spark: SparkSession, folder: str) -> str:
+    return output_root(spark, folder, f"import-{tables.fingerprint(spark, folder, 'offer_rows')}")
+
+
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.stored_staging(spark, imported(spark, folder))
 
@@ -99,9 +108,9 @@ def _rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import the folder afresh; later jobs read this import, earlier results keep theirs."""
-    root = fresh_root(spark, folder, "import")
+    root, key = fresh_root(spark, folder, "import"), _import_key(spark, folder)
     ingest.import_snapshot(tables.read_offer_rows(spark, folder), root)
-    _IMPORTS[output_root(spark, folder, "import")] = root
+    _IMPORTS[key] = root
     return ingest.stored_staging(spark, root)
 
 
@@ -133,6 +142,14 @@ def city_status_match(spark: SparkSession, folder: str) -> DataFrame:
     return audits.city_status_match(_kept(spark, folder), tables.read_city_status(spark, folder))
 
 
+def location_master(spark: SparkSession, folder: str) -> DataFrame:
+    return places.location_master(_kept(spark, folder))
+
+
+def area_review(spark: SparkSession, folder: str) -> DataFrame:
+    return areas.review_areas(spark, _kept(spark, folder), fresh_root(spark, folder, "area_review"))
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.read_offer_rows(spark, folder)
     return duplicate_files(rows, "source_file", "record_number", list(LISTING_FIELDS), "received_at")
@@ -241,7 +258,7 @@ def star_load(spark: SparkSession, folder: str) -> DataFrame:
 def star_export(spark: SparkSession, folder: str) -> DataFrame:
     star(spark, folder)
     return warehouse_plans.export_star(
-        spark, output_root(spark, folder, "star"), fresh_root(spark, folder, "export")
+        spark, star_root(spark, folder), fresh_root(spark, folder, "export")
     )
 
 
@@ -278,6 +295,10 @@ def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return checks.row_counts(star(spark, folder))
 
 
+def validate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.validate(spark, _staging(spark, folder), star(spark, folder), tables.read_city_status(spark, folder))
+
+
 # Cube
 
 
@@ -399,6 +420,14 @@ def approx_price_m2_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_m2_quantiles(star(spark, folder))
 
 
+def offer_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.offer_valuation(star(spark, folder))
+
+
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.price_index(star(spark, folder))
+
+
 def price_m2_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_m2_outlier_trim(star(spark, folder))
 

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions import clean_text, month_number, strip_text
 from starmart.functions.numbers import decimal_from_text, finite, fits, truncate
 from starmart.operators.keys import with_position
 from starmart.sources import warehouse
-from starmart.sources.schemas import LISTING_FIELDS, REQUIRED_FIELDS, STAGING_SCHEMA, STAGING_TEXT_WIDTH
+from starmart.sources.schemas import LISTING_FIELDS, RAW_SCHEMA, REQUIRED_FIELDS, STAGING_SCHEMA, STAGING_TEXT_WIDTH
 
 DECIMAL_FIELDS = ("price", "price_per_meter", "area", "longitude", "latitude")
 BOUNDED_FIELDS = ("floor", "rooms")  # 0..255
@@ -177,6 +178,18 @@ OUTCOME = "outcome"
 STAGED, REJECTED = "staged", "rejected"
 
 
+IMPORT_SCHEMA = T.StructType(
+    [
+        *RAW_SCHEMA.fields[:3],
+        *STAGING_SCHEMA.fields,
+        T.StructField("errors", T.ArrayType(T.StringType())),
+        T.StructField("failed_fields", T.ArrayType(T.StringType())),
+        T.StructField("raw", T.StructType([T.StructField(n, T.StringType()) for n in LISTING_FIELDS])),
+        T.StructField(OUTCOME, T.StringType()),
+    ]
+)
+
+
 def write_import(validated: DataFrame, root: str, name: str = "import", mode: str = "overwrite") -> dict[str, int]:
     """Write staged rows and rejects in one pass; returns read, staged and rejected counts.
 
@@ -204,7 +217,11 @@ def write_import(validated: DataFrame, root: str, name: str = "import", mode: st
 
 
 def read_import(spark: SparkSession, root: str, name: str = "import") -> DataFrame | None:
-    return warehouse.read_stored(spark, root, name)
+    """Every record of a written import, or None when none was written.
+
+    The schema is stated, as an import without records leaves no file to read it from.
+    """
+    return warehouse.read_stored(spark, root, name, IMPORT_SCHEMA)
 
 
 def stored_staging(spark: SparkSession, root: str, name: str = "import") -> DataFrame:

@@ -22,7 +22,7 @@ from starmart.plans.star import (
     read_star,
 )
 from starmart.sources import warehouse
-from starmart.sources.schemas import DIMENSION_TABLES, LISTING_FIELDS, STAR_SCHEMAS, STAR_TABLES
+from starmart.sources.schemas import DIMENSION_TABLES, LISTING_FIELDS, NATURAL_KEYS, STAR_SCHEMAS, STAR_TABLES
 
 STEPS = ("all", "import", "schema", "data")
 
@@ -200,17 +200,18 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
     """Merge newly staged offers into an existing star, keeping every existing key.
 
     New members of each dimension get keys after the largest existing key, in the
-    dimension's own order; existing members keep theirs, and a spelling that differs
-    only in case is no new member. New fact rows are those not already in the fact. Returns rows before and after per table.
+    dimension's own order. Members are told apart by their natural keys, ignoring case:
+    existing ones stay as they are, also where the lookup has since given their town
+    another status. New fact rows are those not already in the fact. Returns rows before
+    and after per table.
     """
     before = read_star(spark, star_root)
     report = []
     merged: dict[str, DataFrame] = {}
     for name in DIMENSION_TABLES:
         key = STAR_SCHEMAS[name].fieldNames()[0]
-        existing = before[name]
+        existing, natural = before[name], list(NATURAL_KEYS[name])
         candidates = DIMENSION_BUILDERS[name](staging, city_status).drop(key)
-        natural = [c for c in STAR_SCHEMAS[name].fieldNames() if c != key]
         fresh = candidates.join(existing.select(*natural), _same_member(candidates, existing, natural), "left_anti")
         top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
         numbered = number_rows(fresh, key, natural).withColumn(key, F.col(key) + F.lit(top))

@@ -121,6 +121,15 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 DIMENSION_TABLES = ("dim_market", "dim_offer", "dim_property", "dim_date", "dim_location")
 STAR_TABLES = (*DIMENSION_TABLES, "fact_offer_snapshot")
 
+# What tells the members of a dimension apart. The other columns follow from these or describe the member.
+NATURAL_KEYS: dict[str, tuple[str, ...]] = {
+    "dim_market": ("market_label",),
+    "dim_offer": ("offer_type",),
+    "dim_property": ("property_type", "floor", "area_code", "rooms_category"),
+    "dim_date": ("year_month",),
+    "dim_location": ("city", "region", "longitude", "latitude", "population"),
+}
+
 # Declared text widths of the star columns, in characters.
 STAR_TEXT_WIDTHS: dict[str, dict[str, int]] = {
     "dim_offer": {"offer_type": 64},

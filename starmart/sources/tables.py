@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes when a file of these tables is added, removed or replaced.
+
+    Only names, sizes and times of the files are read.
+    """
+    paths = [table_path(folder, n) for n in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return format(int(files.agg(F.sum(marks)).first()[0] or 0) % (1 << 64), "016x")
+
+
 def read_offer_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw snapshot records: file name, record number, delivery time and 15 text fields."""
     raw = read_table(spark, folder, "offer_rows")

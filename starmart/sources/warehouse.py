@@ -14,10 +14,11 @@ def table_location(root: str, name: str) -> str:
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
 
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The stored table, or None when it was never created."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(table_location(root, name))
+        return reader.parquet(table_location(root, name))
     except AnalysisException as failure:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -154,3 +154,41 @@ def test_incremental_import_survives_a_stop_before_the_ledger(spark, sf001, monk
     monkeypatch.setattr(DataFrameWriter, "parquet", original)
     result = wh.import_incremental(spark, rows, root, since)
     assert_same_rows(result, duck(sf001).sql(ingest.INCREMENTAL_IMPORT_SQL).fetchall())
+
+
+def test_imports_without_records_are_empty(spark, sf0001):
+    """Nothing delivered, nothing listed, or nothing new: all tables exist, with their columns."""
+    rows, manifest = tables.read_offer_rows(spark, sf0001), tables.read_snapshot_files(spark, sf0001)
+    root = _root()
+    assert ingest.import_snapshot(rows.where("false"), root) == {"read": 0, "staged": 0, "rejected": 0}
+    assert ingest.stored_staging(spark, root).collect() == ingest.stored_rejects(spark, root).collect() == []
+    assert ingest.stored_summary(spark, root).count() == 0
+    assert ingest.stored_staging(spark, root).columns == list(ingest.STAGED_COLUMNS)
+    with pytest.warns(UserWarning, match="never arrived"):
+        report = wh.import_manifest(spark, manifest, rows.where("false"), _root()).collect()
+    assert len(report) == manifest.count() and not any(r["arrived"] for r in report)
+    assert wh.import_incremental(spark, rows, _root(), "2100-01-01 00:00:00").count() == 0
+
+
+def test_appending_loaded_offers_adds_nothing(spark, sf0001):
+    """Also when the lookup has renamed every status since."""
+    from starmart.plans.star import load_star
+
+    root, staging, lookup = _root(), tables.read_staging(spark, sf0001), tables.read_city_status(spark, sf0001)
+    load_star(spark, staging, lookup, root)
+    renamed = lookup.withColumns({"status_name": F.lit("Seat"), "status_code": F.col("status_code") + 10})
+    report = wh.append_quarter(spark, staging, renamed, root).collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in report)
+
+
+def test_changed_tables_give_new_answers(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staging, lookup = tables.read_staging(spark, sf0001), tables.read_city_status(spark, sf0001)
+    rows = tables.read_offer_rows(spark, sf0001)
+    lookup.write.parquet(tables.table_path(folder, "city_status"))
+    for n in (100, 50):
+        staging.limit(n).write.mode("overwrite").parquet(tables.table_path(folder, "offer_staging"))
+        rows.limit(n).write.mode("overwrite").parquet(tables.table_path(folder, "offer_rows"))
+        whole = staging.limit(n).distinct().count()
+        assert whole / 2 < jobs.check_row_counts(spark, folder).first()["offers"] <= whole
+        assert jobs.import_summary(spark, folder).agg(F.sum("records")).first()[0] == n
