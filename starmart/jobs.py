@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, areas, audits, batch, checks, ingest, places, reports, validation, valuation
+from starmart.plans import analytics, areas, audits, batch, checks, cube_store, ingest, places, reports, validation, valuation
 from starmart.plans import cube as cube_plans
 from starmart.plans import model as price_models
 from starmart.plans import star as star_plans
@@ -150,6 +150,10 @@ def area_review(spark: SparkSession, folder: str) -> DataFrame:
     return areas.review_areas(spark, _kept(spark, folder), fresh_root(spark, folder, "area_review"))
 
 
+def misspelt_towns(spark: SparkSession, folder: str) -> DataFrame:
+    return places.misspelt_towns(_kept(spark, folder), star(spark, folder)["dim_location"])
+
+
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.read_offer_rows(spark, folder)
     return duplicate_files(rows, "source_file", "record_number", list(LISTING_FIELDS), "received_at")
@@ -322,6 +326,19 @@ def cube_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cube_plans.process_cells(star(spark, folder), fresh_root(spark, folder, "cube"))
 
 
+def cube_append_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cube of the star from offer_staging, append a quarter and bring the cube up to date."""
+    root = fresh_root(spark, folder, "cube_append")
+    load_star(spark, _staging(spark, folder), tables.read_city_status(spark, folder), root)
+    cube_store.process_cube(spark, root, root)
+    _append_newest_quarter(spark, folder, root)
+    return cube_store.update_cube(spark, root, root)
+
+
+def cube_distinct_flats(spark: SparkSession, folder: str) -> DataFrame:
+    return cube_store.distinct_flats(star(spark, folder), fresh_root(spark, folder, "flats"))
+
+
 def sort_members(spark: SparkSession, folder: str) -> DataFrame:
     return cube_plans.sorted_members(star(spark, folder))
 
@@ -432,6 +449,10 @@ def price_m2_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_m2_outlier_trim(star(spark, folder))
 
 
+def price_by_capital_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_by_capital_distance(star(spark, folder), tables.read_city_status(spark, folder))
+
+
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
     return price_models.predict_recent_prices(_kept(spark, folder))
 
@@ -471,11 +492,14 @@ def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def star_append_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star from offer_staging, then merge in the newest listing quarter of the import."""
     root = fresh_root(spark, folder, "append")
-    lookup = tables.read_city_status(spark, folder)
-    load_star(spark, _staging(spark, folder), lookup, root)
+    load_star(spark, _staging(spark, folder), tables.read_city_status(spark, folder), root)
+    return _append_newest_quarter(spark, folder, root)
+
+
+def _append_newest_quarter(spark: SparkSession, folder: str, root: str) -> DataFrame:
     kept = _kept(spark, folder)
     quarter_index = F.col("year").cast("int") * 4 + F.floor((month_number(F.col("month")) - 1) / 3)
     indexed = kept.withColumn("_quarter", quarter_index)
     newest = indexed.agg(F.max("_quarter")).first()[0]
     new_rows = indexed.where(F.col("_quarter") == newest).select(*LISTING_FIELDS)
-    return warehouse_plans.append_quarter(spark, new_rows, lookup, root)
+    return warehouse_plans.append_quarter(spark, new_rows, tables.read_city_status(spark, folder), root)

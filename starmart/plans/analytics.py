@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import fold
 from starmart.operators.stats import approx_quantiles, sigma_trim
 from starmart.plans.reports import fact_with
 from starmart.plans.star import STAR_SQL, Star
@@ -14,6 +15,39 @@ def _city_m2(star: Star) -> DataFrame:
     return fact_with(star, "dim_location", columns={"dim_location": ["region", "city"]})
 
 
+EARTH_RADIUS_KM = 6371.0
+RING_KM = 10
+
+
+def price_by_capital_distance(star: Star, city_status: DataFrame) -> DataFrame:
+    """Offers and mean price per m² by nearest capital and distance from it, in rings of 10 km.
+
+    Capitals are the towns that the lookup lists; each lies wherever one of its locations
+    does. Distances are great-circle distances, also across region borders; of equally near
+    capitals the first by name counts. Without capitals there are no rows.
+    """
+    listed = city_status.select("city_name", fold(F.col("city_name")).alias("_name"))
+    located = star["dim_location"].select(fold(F.col("city")).alias("_name"), "longitude", "latitude")
+    # A few points for each town of a short lookup.
+    capitals = located.join(listed, "_name").select("city_name", "longitude", "latitude").distinct()
+    points = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in p.asDict().items()]) for p in capitals.collect()])
+
+    def distance(point: Column) -> Column:
+        north, east = (F.radians(F.col(c) - point[c]) for c in ("latitude", "longitude"))
+        circles = F.cos(F.radians("latitude")) * F.cos(F.radians(point["latitude"]))
+        half = F.pow(F.sin(north / 2), 2) + circles * F.pow(F.sin(east / 2), 2)
+        return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+
+    empty = F.array().cast("array<struct<km:double,capital:string>>")
+    nearest = F.array_min(F.concat(empty, F.transform(points, lambda p: F.struct(distance(p).alias("km"), p["city_name"].alias("capital")))))
+    rings = star["dim_location"].select("location_key", nearest.alias("_near")).where(F.col("_near").isNotNull()).select(
+        "location_key", "_near.capital", (F.floor(F.col("_near.km") / RING_KM) * RING_KM).cast("int").alias("from_km")
+    )
+    return fact_with(star).join(rings, "location_key").groupBy("capital", "from_km").agg(
+        F.count(F.lit(1)).alias("offers"), F.avg("price_m2").alias("avg_price_m2")
+    )
+
+
 def price_m2_by_region_month(star: Star) -> DataFrame:
     """Mean price per m² and offer count for every region and month with offers."""
     df = fact_with(
@@ -170,3 +204,22 @@ select f.offer_key, f.market_key, f.date_key, f.location_key, f.property_key, f.
 from fact f join dim_offer o using (offer_key) join dim_market m using (market_key)
     join dim_date d using (date_key) join dim_location l using (location_key) join dim_property p using (property_key)
 """
+
+PRICE_BY_CAPITAL_DISTANCE_SQL = STAR_SQL + """
+, capitals as (
+    select distinct c.city_name, l.longitude as x, l.latitude as y
+    from dim_location l join city_status c on lower(c.city_name) = lower(l.city)
+),
+distances as (
+    select l.location_key, c.city_name, 2 * 6371 * asin(least(1, sqrt(
+        pow(sin(radians(l.latitude - c.y) / 2), 2)
+        + cos(radians(l.latitude)) * cos(radians(c.y)) * pow(sin(radians(l.longitude - c.x) / 2), 2)))) as km
+    from dim_location l, capitals c
+),
+nearest as (
+    select location_key, first(city_name order by km, city_name) as capital, min(km) as km from distances group by 1
+)
+select capital, cast(floor(km / 10) * 10 as integer) as from_km, count(*) as offers,
+    avg(case when area <> 0 then price / area end) as avg_price_m2
+from fact join nearest using (location_key) group by all
+"""

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.ranges import join_ranges
 from starmart.plans.reports import caption_key, fact_with
 from starmart.plans.star import STAR_SQL, Star
 
+# Usual width of a requested floor-area band, in m².
+BAND_WIDTH = 20
+
 REPORTS = ("offers_by_city", "price_m2_by_city")
 UNKNOWN_REGION = "unknown region"
 UNKNOWN_REPORT = "unknown report"
@@ -15,6 +19,31 @@ UNKNOWN_REPORT = "unknown report"
 EVERY_REGION = " "
 
 
+def answer_bands(star: Star, requests: DataFrame) -> DataFrame:
+    """Offers and mean price per m² in each request's own floor-area band and regions.
+
+    ``requests`` has ``request_id``, ``regions`` and the whole numbers ``area_from`` and
+    ``area_to``; an area belongs to the band from the first up to, not including, the second.
+    Bands may overlap or leave gaps. An empty list means all regions; unknown regions match
+    nothing. Every request gets a row, also without offers.
+    """
+    # Bands begin and end at whole square metres, so offers are summed up by these first.
+    areas = (
+        fact_with(star, "dim_location", columns={"dim_location": ["region"]})
+        .groupBy(caption_key(F.col("region")).alias("_region"), F.floor("area").alias("_area"))
+        .agg(F.count(F.lit(1)).alias("_offers"), F.sum("price_m2").alias("_total"), F.count("price_m2").alias("_priced"))
+        .withColumn("_key", F.explode(F.array("_region", F.lit(EVERY_REGION))))
+    )
+    keys = F.when(F.size("regions") == 0, F.array(F.lit(EVERY_REGION))).otherwise(F.array_distinct(F.transform("regions", caption_key)))
+    bands = requests.select("request_id", "area_from", "area_to", F.explode(keys).alias("_key"))
+    answers = join_ranges(areas, bands, ["_key"], "_area", "area_from", "area_to", BAND_WIDTH).groupBy("request_id").agg(
+        F.sum("_offers").alias("_offers"), F.try_divide(F.sum("_total"), F.sum("_priced")).alias("avg_price_m2")
+    )
+    return requests.join(answers, "request_id", "left").select(
+        "request_id", "area_from", "area_to", F.coalesce("_offers", F.lit(0)).alias("offers"), "avg_price_m2"
+    )
+
+
 def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
     """One run over all requests: city rows of each request's regions, or an error row.
 

@@ -1,4 +1,4 @@
-"""One master record per town.
+"""Towns: one master record for each, and the known town behind a misspelt name.
 
 Snapshot files spell a town in capitals or without Polish marks, and disagree on its
 coordinates and population. Each spelling would become a location of its own. Here
@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import fold
+from starmart.operators.names import nearest_names
 from starmart.plans.ingest import VALIDATION_SQL
+from starmart.plans.star import STAR_SQL
 
 # Polish letters and the letters that stand in for them where marks are left out.
 POLISH_LETTERS = "ąćęłńóśźż"
@@ -65,6 +67,25 @@ def conform_places(rows: DataFrame, master: DataFrame) -> DataFrame:
     return joined.select(*[F.coalesce(F.col("_master")[c], F.col(c)).alias(c) if c in VOTED else F.col(c) for c in rows.columns])
 
 
+def misspelt_towns(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The known towns closest to every town name that its region does not know.
+
+    ``rows`` are imported records, ``locations`` the location dimension. Case never
+    matters. One row per region and name as they were delivered: ``edits`` is the number
+    of single characters to insert, delete or replace, where one or two are enough, and
+    ``towns`` lists the region's towns at that distance. Otherwise ``edits`` is NULL and
+    ``towns`` empty. Towns of other regions are never suggested.
+    """
+    keys = ["_region", "_name"]
+    named = rows.groupBy("voivodeship", "city_name").agg(F.count(F.lit(1)).alias("records"))
+    named = named.withColumns({"_region": fold(F.col("voivodeship")), "_name": fold(F.col("city_name"))})
+    known = locations.select(fold(F.col("region")).alias("_region"), fold(F.col("city")).alias("_name"), "city").distinct()
+    unknown = named.join(known.select(*keys).distinct(), keys, "left_anti")
+    found = unknown.join(nearest_names(unknown, known, "_region", "_name", "city"), keys, "left")
+    towns = F.coalesce("labels", F.array().cast("array<string>")).alias("towns")
+    return found.select(F.col("voivodeship").alias("region"), "city_name", "edits", towns, "records")
+
+
 _PLAIN_SQL = "translate(lower({}), 'ąćęłńóśźż', 'acelnoszz')"
 
 # Reference SQL (DuckDB), over the view ``offer_rows``.
@@ -93,3 +114,26 @@ join (
     from k group by all
 ) s using (region_key, city_key)
 """
+
+# Star queries begin with their own WITH clause, so the import is stated as a subquery. Distances are
+# counted in bytes there; Polish letters are read as digits, which are one byte and in no name.
+_ONE_BYTE_SQL = "translate({}, 'ąćęłńóśźż', '123456789')"
+MISSPELT_TOWNS_SQL = STAR_SQL + f"""
+, kept as (
+    select voivodeship, city_name, lower(voivodeship) as region_key, lower(city_name) as name_key, count(*) as records
+    from ({VALIDATION_SQL} select voivodeship, city_name from v where valid) group by all
+),
+known as (select distinct lower(region) as region_key, lower(city) as name_key, city from dim_location),
+unknown as (select * from kept anti join known using (region_key, name_key)),
+near as (
+    select u.voivodeship, u.city_name, k.city,
+        levenshtein({_ONE_BYTE_SQL.format("u.name_key")}, {_ONE_BYTE_SQL.format("k.name_key")}) as edits
+    from unknown u join known k using (region_key)
+),
+least as (select voivodeship, city_name, min(edits) as edits from near where edits <= 2 group by all)
+select u.voivodeship as region, u.city_name, l.edits,
+    coalesce((select list_sort(list(distinct n.city)) from near n
+        where n.voivodeship = u.voivodeship and n.city_name = u.city_name and n.edits = l.edits), []) as towns,
+    u.records
+from unknown u left join least l using (voivodeship, city_name)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import number_rows
+from starmart.operators.lineage import pinned
 from starmart.plans import cube as cube_plans
 from starmart.plans import ingest
 from starmart.plans.ingest import VALIDATION_SQL
@@ -204,7 +205,12 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
     existing ones stay as they are, also where the lookup has since given their town
     another status. New fact rows are those not already in the fact. Returns rows before
     and after per table.
+
+    New facts are first written to a journal, one numbered append at a time. From there,
+    summaries of the fact are brought up to date without reading older facts, and an
+    append that was stopped half-way is completed by the next one.
     """
+    finish_append(spark, star_root)
     before = read_star(spark, star_root)
     report = []
     merged: dict[str, DataFrame] = {}
@@ -226,19 +232,59 @@ def append_quarter(spark: SparkSession, staging: DataFrame, city_status: DataFra
         date=merged["dim_date"],
         location=merged["dim_location"],
     )
-    fact = before.fact
-    built = build_fact(staging, dims)
-    # Only the months of the new offers can hold facts that equal new ones.
-    months = built.select("date_key").distinct()
-    same_months = fact.join(months, "date_key", "left_semi").select(*fact.columns)
-    new_facts = built.join(same_months, _null_safe(built, same_months, fact.columns), "left_anti")
-    new_facts.write.mode("append").parquet(warehouse.table_location(star_root, "fact_offer_snapshot"))
+    new_facts = _not_in(before.fact, build_fact(staging, dims))
+    number = appends_done(spark, star_root) + 1
+    warehouse.write_table(new_facts, star_root, f"{JOURNAL}/append={number}")
+    _add_facts(spark, star_root, number, _journalled(spark, star_root, number))
     after = read_star(spark, star_root)
     for name in STAR_TABLES:
         report.append((name, before.rows[name], after.rows[name]))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 
 
+JOURNAL = "appended_facts"
+APPENDS = "fact_appends"
+FACT_SCHEMA = STAR_SCHEMAS["fact_offer_snapshot"]
+
+
+def appends_done(spark: SparkSession, star_root: str) -> int:
+    """How many numbered appends the fact holds."""
+    done = warehouse.read_stored(spark, star_root, APPENDS)
+    return 0 if done is None else done.agg(F.max("append")).first()[0]
+
+
+def _journalled(spark: SparkSession, star_root: str, number: int) -> DataFrame | None:
+    return warehouse.read_stored(spark, star_root, f"{JOURNAL}/append={number}", FACT_SCHEMA)
+
+
+def appended_facts(spark: SparkSession, star_root: str, first: int, last: int) -> DataFrame:
+    """The facts that the appends ``first`` to ``last`` added."""
+    return reduce(DataFrame.unionByName, [_journalled(spark, star_root, n) for n in range(first, last + 1)])
+
+
+def finish_append(spark: SparkSession, star_root: str) -> None:
+    """Complete an append that stopped after its facts were written to the journal."""
+    number = appends_done(spark, star_root) + 1
+    facts = _journalled(spark, star_root, number)
+    if facts is not None:
+        present = warehouse.read_stored(spark, star_root, "fact_offer_snapshot")
+        _add_facts(spark, star_root, number, pinned(_not_in(present, facts)))
+
+
+def _add_facts(spark: SparkSession, star_root: str, number: int, facts: DataFrame) -> None:
+    facts.write.mode("append").parquet(warehouse.table_location(star_root, "fact_offer_snapshot"))
+    spark.createDataFrame([(number,)], "append int").write.mode("append").parquet(
+        warehouse.table_location(star_root, APPENDS)
+    )
+
+
+def _not_in(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fact rows that ``fact`` does not hold yet; only the months of the rows can hold them."""
+    months = rows.select("date_key").distinct()
+    same_months = fact.join(months, "date_key", "left_semi").select(*fact.columns)
+    return rows.join(same_months, _null_safe(rows, same_months, fact.columns), "left_anti")
+
+
 def _same_member(left: DataFrame, right: DataFrame, columns: list[str]):
     """Equality of all columns, texts ignoring case and NULL equal to NULL."""
     texts = {name for name, kind in left.dtypes if kind == "string"}
