@@ -11,9 +11,9 @@ documents too: tasks train copies on their own texts, and the copies are average
 between rounds. A word's vector is the sum of two rows of a table that its hash
 names, so words outside any list have one, and two words hardly ever share both.
 
-The softmax's sum runs over ``CANDIDATES`` words drawn by their counts and
-weighted by their chance to be drawn, which makes it an unbiased estimate; up to
-that many different words it is the exact sum.
+The softmax's sum is the word's own part and an estimate of all others': these run over
+``CANDIDATES`` words drawn by their counts and weighted by their chance to be drawn,
+which makes the estimate unbiased. Up to that many different words the sum is exact.
 
 NULL texts and texts without words have no word and the log-likelihood 0.
 Repeated rows score alike. An empty table gives no row.
@@ -53,6 +53,9 @@ ROUNDS = ((0, 1), (1, 3), (3, 8))
 
 CHUNK = 1024
 
+# What a task learned about one row of the table, as sent: half the size of full precision.
+_CHANGE = np.dtype([("table", "<f2", WIDTH), ("seen", "<f4")])
+
 _SCORED = "doc_id long, n_words long, log_likelihood double"
 
 
@@ -179,6 +182,24 @@ def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def log_chances(
+    state: np.ndarray, own: np.ndarray, alone: np.ndarray, others: np.ndarray, weights: np.ndarray, place: np.ndarray
+) -> np.ndarray:
+    """Log-probabilities of words with vectors ``own`` and log-shares ``alone``, each in its ``state``.
+
+    ``others`` and ``weights`` are the drawn words; ``place`` is a word's own place among
+    them or -1. There it is left out, as its own part is known.
+    """
+    scores, fit = _product(state, others.T), np.einsum("nd,nd->n", state, own)
+    top = np.maximum(scores.max(axis=1, initial=-np.inf), fit)
+    scores -= top[:, None]
+    np.exp(scores, out=scores)
+    drawn = np.flatnonzero(place >= 0)
+    scores[drawn, place[drawn]] = 0
+    part = alone + fit - top
+    return part - np.log(scores @ weights + np.exp(part))
+
+
 def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
     """A network trained on the texts of all blocks.
 
@@ -193,10 +214,17 @@ def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
     def merge(rows: pa.Table) -> pa.Table:
         total = weights = 0
         for values in rows.column("changes"):
-            change = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, WIDTH + 1).astype(np.float64)
-            total, weights = total + change * change[:, -1:], weights + change[:, -1:]
-        mean = (total / np.maximum(weights, 1e-30)).astype(np.float32)
-        return pa.table({"chunk": rows.column("chunk")[:1], "changes": pa.array([mean.tobytes()], pa.binary())})
+            change = np.frombuffer(values.as_buffer(), _CHANGE)
+            weight = change["seen"].astype(np.float64)[:, None]
+            full = np.column_stack([change["table"].astype(np.float64), weight])
+            total, weights = total + full * weight, weights + weight
+        mean = total / np.maximum(weights, 1e-30)
+        return pa.table({"chunk": rows.column("chunk")[:1], "changes": pa.array([packed(mean).tobytes()], pa.binary())})
+
+    def packed(changes: np.ndarray) -> np.ndarray:
+        out = np.empty(len(changes), _CHANGE)
+        out["table"], out["seen"] = changes[:, :-1], changes[:, -1]
+        return out
 
     for number, (low, high) in enumerate(ROUNDS):
         sent = context.broadcast(network)
@@ -217,17 +245,19 @@ def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
             changes = np.column_stack([own.table - start.table, own.seen - start.seen])
             for i in range(0, len(changes), CHUNK):
                 if changes[i : i + CHUNK, -1].any():
-                    columns = [pa.array([i]), pa.array([changes[i : i + CHUNK].tobytes()], pa.binary())]
+                    columns = [pa.array([i]), pa.array([packed(changes[i : i + CHUNK]).tobytes()], pa.binary())]
                     yield pa.record_batch(columns, names=["chunk", "changes"])
 
-        texts = blocks.where((eighth >= low) & (eighth < high)).select("text").coalesce(max(1, n_words // WORDS_PER_TASK))
+        # Every task sends its copy of the table, so that their number follows from the words of the round.
+        n_tasks = max(1, n_words * (high - low) // 8 // WORDS_PER_TASK)
+        texts = blocks.where((eighth >= low) & (eighth < high)).select("text").coalesce(n_tasks)
         schema = "chunk long, changes binary"
         merged = texts.mapInArrow(train, schema).groupBy("chunk").applyInArrow(merge, schema).toArrow()
         table, seen = network.table.copy(), network.seen.copy()
         for chunk, values in zip(merged.column("chunk").to_pylist(), merged.column("changes").to_pylist()):
-            change = np.frombuffer(values, np.float32).reshape(-1, WIDTH + 1)
-            table[chunk : chunk + len(change)] += change[:, :-1]
-            seen[chunk : chunk + len(change)] += change[:, -1]
+            change = np.frombuffer(values, _CHANGE)
+            table[chunk : chunk + len(change)] += change["table"]
+            seen[chunk : chunk + len(change)] += change["seen"]
         network = Network(network.size, table, seen)
     return network
 
@@ -256,7 +286,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         network = shared.value
-        others = network.vectors(network.rows(candidates)[:-1] + network.size).T
+        others = network.vectors(network.rows(candidates)[:-1] + network.size)
+        sorted_candidates = np.argsort(candidates)
         known = totals.column("word").to_numpy().view(np.uint64)
         order = np.argsort(known)
         known, logs = known[order], np.log(totals.column("total").to_numpy()[order] / max(1, n_words))
@@ -267,18 +298,18 @@ def score_documents(documents: DataFrame) -> DataFrame:
             rows = network.rows(distinct)
             near, own = network.vectors(rows), network.vectors(rows[:-1] + network.size)
             alone = logs[np.searchsorted(known, distinct)]
+            place = np.full(len(distinct), -1)
+            if len(candidates):
+                nearest = np.searchsorted(candidates, distinct, sorter=sorted_candidates)
+                nearest = sorted_candidates[np.minimum(nearest, len(candidates) - 1)]
+                place = np.where(candidates[nearest] == distinct, nearest, -1)
             found = np.zeros(len(line))
             for start in range(0, len(line) - 2 * SIDE if len(distinct) else 0, STEP):
                 at = line[start : start + STEP + 2 * SIDE]
                 state = network.hidden(near[at])
                 inner = np.minimum(at[SIDE:-SIDE], len(distinct) - 1)
-                scores = _product(state, others)
-                top = scores.max(axis=1)
-                scores -= top[:, None]
-                whole = top + np.log(np.exp(scores, out=scores) @ weights)
-                fit = np.einsum("nd,nd->n", state, own[inner]) - whole
-                # The estimated sum may lack the word itself; no probability exceeds one.
-                found[start + SIDE : start + SIDE + len(inner)] = np.minimum(alone[inner] + fit, 0)
+                chances = log_chances(state, own[inner], alone[inner], others, weights, place[inner])
+                found[start + SIDE : start + SIDE + len(inner)] = chances
             n = np.diff(words.bounds)
             lengths.append(n)
             sums.append(np.bincount(np.repeat(np.arange(len(n)), n), found[places], len(n)).astype(float))

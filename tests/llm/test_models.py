@@ -89,6 +89,22 @@ def test_likelihood_prefers_words_in_their_order(labelled, odd, empty):
     assert likelihood.score_documents(empty).count() == 0
 
 
+def test_chances_are_those_of_an_exact_softmax():
+    """Whether or not the word itself is among those drawn."""
+    rng = np.random.default_rng(4)
+    vectors, states = (rng.normal(0, 1, (n, likelihood.WIDTH)).astype(np.float32) for n in (40, 7))
+    share = rng.random(40)
+    share /= share.sum()
+    exact = np.exp(vectors @ states.T) * share[:, None]
+    exact /= exact.sum(axis=0)
+    for word in range(40):
+        own, alone = np.repeat(vectors[word : word + 1], 7, axis=0), np.full(7, np.log(share[word]))
+        for drawn in (np.arange(40), np.delete(np.arange(40), word)):
+            place = np.full(7, word if len(drawn) == 40 else -1)
+            found = likelihood.log_chances(states, own, alone, vectors[drawn], share[drawn].astype(np.float32), place)
+            assert np.exp(found) == pytest.approx(exact[word], rel=1e-4)
+
+
 def test_likelihood_tells_shuffled_content_words(spark):
     """Only the rare words of a large vocabulary change places; frequent words and all counts stay."""
     rng = random.Random(6)
