@@ -35,17 +35,21 @@ class CountedText:
     def __init__(self, encoder: TextEncoder, text: str):
         self._encoder = encoder
         first, *rest = _GAP.split(text) if encoder.has_runs(text) else self._simple(text)
-        self.pieces = [first, *(" " + x for x in rest)]
+        self._plant([first, *(" " + x for x in rest)], encoder.piece_lengths(first, rest))
+        self.encoded_chars = 0
+
+    def _plant(self, pieces: list[str], tokens: list[int]) -> None:
+        """A new tree over pieces whose tokens are known."""
+        self.pieces = pieces
         self._leaves = 1 << max(1, len(self.pieces) - 1).bit_length()
         self._sums = np.zeros((2, 2 * self._leaves), np.int64)
         end = self._leaves + len(self.pieces)
-        self._sums[0, self._leaves : end] = encoder.piece_lengths(first, rest)
+        self._sums[0, self._leaves : end] = tokens
         self._sums[1, self._leaves : end] = [len(x) for x in self.pieces]
         level = self._leaves
         while level > 1:
             self._sums[:, level // 2 : level] = self._sums[:, level : 2 * level].reshape(2, -1, 2).sum(axis=2)
             level //= 2
-        self.encoded_chars = 0
 
     @staticmethod
     def _simple(text: str) -> list[str]:
@@ -98,10 +102,15 @@ class CountedText:
         cut, *rest = _GAP.split(new)
         slots = high - low + 1
         fresh = [cut, *(" " + x for x in rest)]
-        # More pieces than places: the last place takes all that remain.
-        fresh = [*fresh[: slots - 1], "".join(fresh[slots - 1 :])] + [""] * (slots - 1 - len(fresh))
-        for i, (piece, ids) in enumerate(zip(fresh, self._encoder.encode(fresh)), low):
-            self._set(i, piece, len(ids) // 4)
+        tokens = [len(ids) // 4 for ids in self._encoder.encode(fresh)]
+        if len(fresh) > slots:
+            # More pieces than places: the tree grows, and all others keep their tokens.
+            known = self._sums[0, self._leaves : self._leaves + len(self.pieces)].tolist()
+            self._plant([*self.pieces[:low], *fresh, *self.pieces[high + 1 :]], [*known[:low], *tokens, *known[high + 1 :]])
+            return
+        spare = slots - len(fresh)
+        for i, (piece, n) in enumerate(zip(fresh + [""] * spare, tokens + [0] * spare), low):
+            self._set(i, piece, n)
 
     def _set(self, i: int, piece: str, tokens: int) -> None:
         self.pieces[i] = piece
@@ -116,7 +125,7 @@ def recount(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Tokens of every ``text`` before and after its ``edits``, and how much was encoded again."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.shared(vocabulary)
+        encoder = TextEncoder.shared(vocabulary, plain=True)
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):

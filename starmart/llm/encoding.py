@@ -22,7 +22,7 @@ CACHED_PIECES = 2_000_000
 _RUN = re.compile(r"\s\s")
 _JOINED = 2_000
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -31,14 +31,18 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 class TextEncoder:
-    """Encodes texts into ids held as little-endian unsigned 32-bit integers."""
+    """Encodes texts into ids held as little-endian unsigned 32-bit integers.
 
-    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
+    A special token that is spelled out in a text gets its own id, as the tokenizer
+    has it; ``plain`` reads it as ordinary characters.
+    """
+
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
         size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.n_ids = size
@@ -47,12 +51,13 @@ class TextEncoder:
         self._firsts: dict[str, bytes] = {}
 
     @classmethod
-    def shared(cls, path: str, cached_pieces: int = CACHED_PIECES) -> TextEncoder:
+    def shared(cls, path: str, cached_pieces: int = CACHED_PIECES, plain: bool = False) -> TextEncoder:
         """One encoder per Python process, so that its cache outlives a task."""
-        if path not in _ENCODERS:
-            _ENCODERS[path] = cls(path)
-        _ENCODERS[path].cached_pieces = cached_pieces
-        return _ENCODERS[path]
+        if (path, plain) not in _ENCODERS:
+            _ENCODERS[path, plain] = cls(path, plain=plain)
+        encoder = _ENCODERS[path, plain]
+        encoder.cached_pieces = cached_pieces
+        return encoder
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)

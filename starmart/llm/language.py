@@ -40,7 +40,9 @@ _GUESS_ARROW = pa.struct({"lang": pa.string(), "score": pa.float64(), "accepted"
 
 def plain_texts(texts: pa.Array) -> pa.Array:
     """Lower-case words with single spaces between them; NULL and letterless texts are empty."""
-    return pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+", " "))
+    words = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM]+", " "))
+    # Signs such as emoji carry marks too, and marks alone are no word.
+    return pc.if_else(pc.match_substring_regex(words, r"\pL"), words, "")
 
 
 def learn_dictionaries(documents: DataFrame, learnable: Column | None = None) -> dict[str, bytes]:

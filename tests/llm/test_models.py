@@ -56,6 +56,8 @@ def test_language_on_held_out_texts(labelled, odd, empty):
     assert np.mean([r["g"]["lang"] == r["lang"] for r in rows]) > 0.97
     found = {r["doc_id"]: r["g"] for r in odd.select("doc_id", guess.alias("g")).collect()}
     assert all(found[i]["lang"] == "und" and not found[i]["accepted"] for i in (2, 3, 4))
+    signs = odd.sparkSession.createDataFrame([("❤️ 123",), ("☎️",), ("\u0301 7",)], "text string")
+    assert {r[0]["lang"] for r in signs.select(guess).collect()} == {"und"}
     assert language.keep_identified(odd).columns == odd.columns
     assert language.keep_identified(empty).count() == 0
 

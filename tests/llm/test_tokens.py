@@ -22,21 +22,30 @@ PARTS = st.lists(st.sampled_from([" ", "  ", "\n", " \n", "\t", "a", "word", "'s
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(PARTS.map("".join), max_size=5))
 def test_pieces_encode_like_whole_texts(texts):
-    encoder = TextEncoder.shared(tokenizer_file())
-    assert encoder.encode(texts) == encoder._whole(texts)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for plain in (False, True):
+        tokenizer.encode_special_tokens = plain
+        found = TextEncoder.shared(tokenizer_file(), plain=plain).encode(texts)
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_special_tokens_keep_their_ids(whole):
+    text = "a <|endoftext|> b"
+    found = [np.frombuffer(TextEncoder.shared(tokenizer_file(), plain=p).encode([text])[0], "<u4").tolist() for p in (False, True)]
+    assert found[0] == whole(text) == [64, 220, 50256, 275]
+    assert len(found[1]) == 9
 
 
 @settings(max_examples=300, deadline=None)
 @given(PARTS.map("".join), st.lists(st.tuples(st.integers(0, 30), st.integers(0, 6), PARTS.map("".join)), max_size=4))
 def test_edits_count_like_the_edited_text(text, edits):
-    encoder = TextEncoder.shared(tokenizer_file())
+    encoder = TextEncoder.shared(tokenizer_file(), plain=True)
     counted = CountedText(encoder, text)
     for start, removed, inserted in edits:
         counted.edit(start, removed, inserted)
@@ -47,14 +56,26 @@ def test_edits_count_like_the_edited_text(text, edits):
 
 def test_an_edit_encodes_only_its_surroundings():
     text = " ".join(f"word{i}" for i in range(1000))
-    counted = CountedText(TextEncoder.shared(tokenizer_file()), text)
+    counted = CountedText(TextEncoder.shared(tokenizer_file(), plain=True), text)
     counted.edit(500, 3, "xyz")
     assert counted.encoded_chars < 40
 
 
-def test_recount_odd_rows(odd, empty, whole):
+def test_the_tree_grows_with_its_text():
+    """After a long insertion into a short text, small edits stay small."""
+    counted = CountedText(TextEncoder.shared(tokenizer_file(), plain=True), "start")
+    counted.edit(5, 0, "".join(f" word{i}" for i in range(5000)))
+    before = counted.encoded_chars
+    counted.edit(20_000, 1, "x")
+    assert counted.encoded_chars - before < 40
+
+
+def test_recount_odd_rows(odd, empty):
     from pyspark.sql import functions as F
 
+    def whole(text: str) -> bytes:
+        return TextEncoder.shared(tokenizer_file(), plain=True)._whole([text])[0][::4]
+
     edits = F.array(F.struct(F.lit(2).alias("start"), F.lit(3).alias("removed"), F.lit("new").alias("inserted")))
     rows = recount(odd.withColumn("edits", edits), tokenizer_file()).collect()
     texts = [r[1] or "" for r in ODD_ROWS]
