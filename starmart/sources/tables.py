@@ -7,6 +7,7 @@ what a query does not use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
-    """A short text that changes when a file of these tables is added, removed or replaced.
+    """A short text that changes when one of these tables is written again or gets other files.
 
-    Only names, sizes and times of the files are read.
+    It follows from each table's time of change, bytes and number of files. These come from
+    the file system itself: as a Spark query, the listing would take longer than many a report.
     """
-    paths = [table_path(folder, n) for n in names]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return format(int(files.agg(F.sum(marks)).first()[0] or 0) % (1 << 64), "016x")
+    context = spark.sparkContext
+    marks = []
+    for name in names:
+        path = context._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        held = files.getContentSummary(path)
+        marks += [files.getFileStatus(path).getModificationTime(), held.getLength(), held.getFileCount()]
+    return hashlib.sha1(repr(marks).encode()).hexdigest()[:16]
 
 
 def read_offer_rows(spark: SparkSession, folder: str) -> DataFrame:
