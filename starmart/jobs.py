@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, areas, audits, batch, checks, cube_store, ingest, places, reports, validation, valuation
+from starmart.plans import analytics, areas, audits, batch, checks, cube_store, ingest, places, reports, validation, valuation, withdrawal
 from starmart.plans import cube as cube_plans
 from starmart.plans import model as price_models
 from starmart.plans import star as star_plans
@@ -40,6 +40,7 @@ DEFAULT_REGIONS = ("Nadbużańskie", "Przymorskie")
 INCREMENTAL_SINCE = "2023-01-01 00:00:00"
 CURRENCY_LOCALE = "en_US"
 FILES_PER_BATCH = 200
+WITHDRAWN_FILE = "offers_2023q1_feed0000.csv"
 
 _STARS: dict[str, Star] = {}
 
@@ -184,6 +185,13 @@ def warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def withdraw_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse from all records, then take one file out of it."""
+    root = fresh_root(spark, folder, "delivered")
+    warehouse_plans.run_job(spark, tables.read_offer_rows(spark, folder), tables.read_city_status(spark, folder), root)
+    return withdrawal.withdraw_delivery(spark, root, WITHDRAWN_FILE, fresh_root(spark, folder, "withdrawn"))
+
+
 def quarterly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     manifest = tables.read_snapshot_files(spark, folder)
     latest = manifest.select(

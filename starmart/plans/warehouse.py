@@ -282,7 +282,7 @@ def _not_in(fact: DataFrame, rows: DataFrame) -> DataFrame:
     """Fact rows that ``fact`` does not hold yet; only the months of the rows can hold them."""
     months = rows.select("date_key").distinct()
     same_months = fact.join(months, "date_key", "left_semi").select(*fact.columns)
-    return rows.join(same_months, _null_safe(rows, same_months, fact.columns), "left_anti")
+    return rows.join(same_months, null_safe(rows, same_months, fact.columns), "left_anti")
 
 
 def _same_member(left: DataFrame, right: DataFrame, columns: list[str]):
@@ -292,7 +292,8 @@ def _same_member(left: DataFrame, right: DataFrame, columns: list[str]):
     return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in zip(*sides)])
 
 
-def _null_safe(left: DataFrame, right: DataFrame, columns: list[str]):
+def null_safe(left: DataFrame, right: DataFrame, columns: list[str]):
+    """Equality of all columns, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
