@@ -109,6 +109,22 @@ def test_mix_reaches_its_targets(spark, scratch):
         assert (source["copies"] * source["size"]).sum() == pytest.approx(source["target"].iloc[0], abs=31)
 
 
+def test_mix_includes_documents_as_often_as_expected(spark, scratch):
+    """Over many documents of each class of sizes, with inclusion probabilities that differ by size."""
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.choice([5, 20, 40, 90, 200]), rng.choice("aab")) for i in range(20_000)]
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), scratch()).toPandas()
+    chances = []
+    for (_, expected), alike in mixed.groupby(["source", "expected"]):
+        chances.append(expected)
+        assert alike["copies"].mean() == pytest.approx(expected, abs=4 * 0.5 / len(alike) ** 0.5)
+        assert alike["copies"].between(np.floor(expected), np.floor(expected) + 1).all()
+    assert len(chances) == 10 and 0 < min(chances) < 1 and max(chances) <= 2
+    for _, source in mixed.groupby("source"):
+        assert (source["expected"] * source["size"]).sum() == pytest.approx(source["target"].iloc[0])
+        assert (source["copies"] * source["size"]).sum() == pytest.approx(source["target"].iloc[0], abs=201)
+
+
 def test_mix_odd_rows(odd, empty, scratch):
     mixed = mix_documents(odd, scratch())
     assert mixed.count() == len(ODD_ROWS)
