@@ -1,7 +1,8 @@
 """Document quality by weak supervision: rules vote, their accuracies are estimated, and the votes are weighed.
 
-Every rule looks at one property of a text and votes good, bad or abstains. No
-label is used: expectation-maximisation over the votes of all documents
+Every rule looks at one property of a text and votes good, bad or abstains. Rules
+overlap: a text full of symbols has many signs and few plain words too, so bad texts
+draw several votes, and a rule that errs stands alone. No label is used: expectation-maximisation over the votes of all documents
 estimates how often each rule votes good or bad on good and on bad documents,
 and from that the probability that a document is good. Only the number of
 documents with each combination of votes is needed, at most three to the power
@@ -28,13 +29,20 @@ from starmart.sources.warehouse import warehouse_root
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEEP_PROBABILITY = 0.5
-MAX_WRONGLY_BAD = 0.002
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals", "n_lines")
+# How rules are taken to vote (bad, abstaining, good) on good and on bad documents before any
+# is seen, and how much that counts as a share of all documents.
+PRIOR_VOTES = ((0.01, 0.29, 0.70), (0.30, 0.40, 0.30))
+PRIOR_STRENGTH = 0.01
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals", "n_lines", "n_signs", "n_plain_words", "n_upper_words")
 
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _MARKS = re.compile(r"[!?;:=+/\\~^_\[\]{}@]")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
+_PUNCTUATION = ".,;:!?()'\"-"
+# All bytes but ASCII signs: white space and controls, letters, digits and parts of other characters.
+_NO_SIGNS = bytes(b for b in range(256) if b <= 32 or b >= 127 or chr(b).isalnum())
 
 
 def count_text(text: str | None) -> tuple[int, ...]:
@@ -43,6 +51,7 @@ def count_text(text: str | None) -> tuple[int, ...]:
         return (0,) * len(COUNTS)
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
+    shown = text.split()
     spaces = len(data) - sum(map(len, words))
     lines = [x for x in data.split(b"\n") if x and not x.isspace()]
     seen: dict[tuple, int] = {}
@@ -66,6 +75,9 @@ def count_text(text: str | None) -> tuple[int, ...]:
         len(_MARKS.findall(text)),
         len(_CAPITALS.findall(text)),
         len(lines),
+        len(data.translate(None, _NO_SIGNS)),
+        sum(w.strip(_PUNCTUATION).isalnum() for w in shown),
+        sum(len(w) > 1 and w.isupper() for w in shown),
     )
 
 
@@ -102,6 +114,9 @@ def votes() -> dict:
         "repeated_words": _vote(F.try_divide("n_repeat_words", "n_words"), 0.3, 0.35),
         "marks": _vote(F.try_divide("n_marks", "n_words"), 0.05, 0.3),
         "capitals": _vote(F.try_divide("n_capitals", "word_chars"), 0.1, 0.3),
+        "signs": _vote(F.try_divide("n_signs", "word_chars"), 0.06, 0.1),
+        "plain_words": _vote(1 - F.try_divide("n_plain_words", "n_words"), 0.2, 0.4),
+        "upper_words": _vote(F.try_divide("n_upper_words", "n_words"), 0.1, 0.3),
     }
     return {name: F.coalesce(vote, F.lit(0).cast("tinyint")) for name, vote in rules.items()}
 
@@ -109,24 +124,21 @@ def votes() -> dict:
 def good_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200, prior: float = 0.8) -> np.ndarray:
     """The probability that a document with each pattern of votes is good.
 
-    Begins with every document doubted that any rule votes against, which settles
-    which class is the good one. Rules are written to be precise when they vote
-    against a text, so they are taken to do so for at most ``MAX_WRONGLY_BAD`` of
-    the good documents; without that bound, kinds of bad text that only one rule
-    sees would pass as chance. Two imagined documents per outcome keep any rule
-    from being believed completely.
+    Begins with documents doubted the more, the more rules vote against them. How
+    often each rule votes against good and bad documents is estimated from the votes
+    alone; ``PRIOR_VOTES`` only settle which class is the good one, and what a bad
+    document looks like where there is none.
     """
     if not len(patterns):
         return np.empty(0)
     cast = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
-    good = np.where((patterns < 0).any(axis=1), 0.05, 0.95)
+    good = np.array([0.95, 0.5, 0.05])[np.minimum((patterns < 0).sum(axis=1), 2)]
+    imagined = PRIOR_STRENGTH * counts.sum() + 1
     for _ in range(rounds):
         logs = []
-        for weight, share, most in ((good, prior, MAX_WRONGLY_BAD), (1 - good, 1 - prior, 1.0)):
-            seen = np.einsum("p,prv->rv", weight * counts, cast) + 2
-            chance = seen / seen.sum(axis=1, keepdims=True)
-            chance[:, 0] = np.minimum(chance[:, 0], most)
-            logs.append(np.log(share) + np.einsum("prv,rv->p", cast, np.log(chance)))
+        for weight, share, votes_before in zip((good, 1 - good), (prior, 1 - prior), PRIOR_VOTES):
+            seen = np.einsum("p,prv->rv", weight * counts, cast) + imagined * np.array(votes_before)
+            logs.append(np.log(share) + np.einsum("prv,rv->p", cast, np.log(seen / seen.sum(axis=1, keepdims=True))))
         new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
         prior = float(np.clip((new * counts).sum() / counts.sum(), 0.01, 0.99))
         settled, good = np.abs(new - good).max() < 1e-9, new
@@ -146,7 +158,7 @@ def judge_documents(documents: DataFrame, folder: str) -> DataFrame:
     rules = votes()
     judged = spark.read.parquet(folder).withColumns({f"{name}_vote": vote for name, vote in rules.items()})
     names = [f"{name}_vote" for name in rules]
-    # One row per combination of votes: 3**7 at most.
+    # One row per combination of votes: 3**10 at most.
     patterns = judged.groupBy(*names).count().orderBy(*names).toPandas()
     good = good_probability(patterns[names].to_numpy(), patterns["count"].to_numpy(float))
     table = spark.createDataFrame(

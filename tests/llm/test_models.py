@@ -142,10 +142,38 @@ def test_quality_counts():
 
 
 def test_votes_find_the_bad_kind():
-    good = [[1, 0, 1], [1, 1, 1], [0, 1, 1]]
-    bad = [[1, -1, -1], [-1, -1, 0], [1, -1, 1]]
-    found = quality.good_probability(np.array(good + bad), np.array([500.0, 900, 300, 40, 50, 60]))
-    assert (found[:3] > 0.5).all() and (found[3:] < 0.5).all()
+    """Texts with several votes against them; a single one is outweighed by the other rules."""
+    good = [[1, 0, 1], [1, 1, 1], [0, 1, 1], [1, -1, 1]]
+    bad = [[1, -1, -1], [-1, -1, 0]]
+    found = quality.good_probability(np.array(good + bad), np.array([500.0, 900, 300, 60, 40, 50]))
+    assert (found[:4] > 0.5).all() and (found[4:] < 0.5).all()
+
+
+def test_a_rule_that_errs_loses_no_good_text():
+    """One rule votes against 5 % of the good texts; bad ones draw three votes, or two."""
+    usual = [1] * 10
+    erring = [-1, *usual[1:]]
+    bad = [[1, -1, -1, -1, *usual[4:]], [1, -1, 0, -1, *usual[4:]]]
+    found = quality.good_probability(np.array([usual, erring, *bad]), np.array([8550.0, 450, 900, 100]))
+    assert (found[:2] > 0.9).all() and (found[2:] < 0.1).all()
+    # Without any bad text too.
+    assert (quality.good_probability(np.array([usual, erring]), np.array([9500.0, 500])) > 0.9).all()
+
+
+def test_bad_texts_draw_several_votes(spark, scratch):
+    """Made-up junk: signs after every word, words between bars, and text in capitals."""
+    words = [f"{a}{b}" for a in ("ar", "be", "co", "di", "en", "fo", "gu", "ha") for b in ("lo", "mi", "ne", "pu", "ra", "se", "ti", "vu")]
+    rng = random.Random(3)
+
+    def text(join: str) -> str:
+        return join.join(rng.choice(words) for _ in range(200)) + "."
+
+    junk = [text("%%% "), text(" | "), text(" ").upper()]
+    rows = [(i, text(" ")) for i in range(100)] + [(1000 + i, t) for i, t in enumerate(junk)]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string"), scratch()).toPandas()
+    against = (judged[[f"{name}_vote" for name in quality.votes()]] < 0).sum(axis=1)
+    assert (against[judged["doc_id"] >= 1000] >= 2).all() and (against[judged["doc_id"] < 1000] == 0).all()
+    assert (judged["kept"] == (judged["doc_id"] < 1000)).all()
 
 
 def test_quality_odd_rows(odd, empty, scratch):
