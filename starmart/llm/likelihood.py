@@ -15,6 +15,10 @@ The softmax's sum is the word's own part and an estimate of all others': these r
 ``CANDIDATES`` words drawn by their counts and weighted by their chance to be drawn,
 which makes the estimate unbiased. Up to that many different words the sum is exact.
 
+Texts are scored where they are read. Every task knows the counts of the frequent words,
+of which there are at most ``KNOWN``. For any other word it sends on how the neighbours
+rate it, and that meets the word's count in a join.
+
 NULL texts and texts without words have no word and the log-likelihood 0.
 Repeated rows score alike. An empty table gives no row.
 """
@@ -27,11 +31,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import Words, hash_words, read_documents, slices
-from starmart.llm.word_counts import count_words, store_blocks
+from starmart.llm.word_counts import count_words
 from starmart.sources.warehouse import warehouse_root
 
 SIDE = 3
@@ -46,9 +51,12 @@ RATE = 0.1
 # A small corpus is gone through repeatedly until so many words were trained on, or so many times.
 LEAST_TRAINED = 1_000_000
 MOST_PASSES = 50
-WORDS_PER_TASK = 4_000_000
+WORDS_PER_TASK = 16_000_000
+
+# A word that makes up at least one in so many words is frequent; no corpus has more such words.
+KNOWN = 1 << 20
 
-# Eighths of the blocks that each round trains on: short rounds first, while copies would drift apart.
+# Eighths of the documents that each round trains on: short rounds first, while copies would drift apart.
 ROUNDS = ((0, 1), (1, 3), (3, 8))
 
 CHUNK = 1024
@@ -56,7 +64,9 @@ CHUNK = 1024
 # What a task learned about one row of the table, as sent: half the size of full precision.
 _CHANGE = np.dtype([("table", "<f2", WIDTH), ("seen", "<f4")])
 
-_SCORED = "doc_id long, n_words long, log_likelihood double"
+# One row for each document with the sum over its frequent words, and one for each other word.
+_PARTS = "document long, word long, doc_id long, n_words long, value float"
+_NAMES = ["document", "word", "doc_id", "n_words", "value"]
 
 
 @dataclass
@@ -182,34 +192,40 @@ def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def log_chances(
-    state: np.ndarray, own: np.ndarray, alone: np.ndarray, others: np.ndarray, weights: np.ndarray, place: np.ndarray
-) -> np.ndarray:
-    """Log-probabilities of words with vectors ``own`` and log-shares ``alone``, each in its ``state``.
+def log_rivals(state: np.ndarray, own: np.ndarray, others: np.ndarray, weights: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Logarithm of what all other words weigh in each ``state``, against a word with the vector ``own`` and weight 1.
 
     ``others`` and ``weights`` are the drawn words; ``place`` is a word's own place among
     them or -1. There it is left out, as its own part is known.
     """
     scores, fit = _product(state, others.T), np.einsum("nd,nd->n", state, own)
-    top = np.maximum(scores.max(axis=1, initial=-np.inf), fit)
+    top = scores.max(axis=1, initial=-np.inf)
+    top[np.isinf(top)] = 0
     scores -= top[:, None]
     np.exp(scores, out=scores)
     drawn = np.flatnonzero(place >= 0)
     scores[drawn, place[drawn]] = 0
-    part = alone + fit - top
-    return part - np.log(scores @ weights + np.exp(part))
+    with np.errstate(divide="ignore"):
+        return np.log(scores @ weights) + top - fit
 
 
-def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
-    """A network trained on the texts of all blocks.
+def log_chances(
+    state: np.ndarray, own: np.ndarray, alone: np.ndarray, others: np.ndarray, weights: np.ndarray, place: np.ndarray
+) -> np.ndarray:
+    """Log-probabilities of words with vectors ``own`` and log-shares ``alone``, each in its ``state``."""
+    return -np.logaddexp(0, log_rivals(state, own, others, weights, place) - alone)
+
+
+def train_network(documents: DataFrame, n_words: int, vocabulary: int) -> Network:
+    """A network trained on the texts of all documents.
 
     After each round, a row becomes the average of the tasks' copies, weighted by
     how much each task had to say about it.
     """
-    context = blocks.sparkSession.sparkContext
+    context = documents.sparkSession.sparkContext
     network = Network.new(vocabulary)
     passes = min(MOST_PASSES, max(1, LEAST_TRAINED // max(1, n_words)))
-    eighth = F.pmod(F.xxhash64("block"), F.lit(8))
+    eighth = F.pmod(F.xxhash64("doc_id", "text"), F.lit(8))
 
     def merge(rows: pa.Table) -> pa.Table:
         total = weights = 0
@@ -250,7 +266,7 @@ def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
 
         # Every task sends its copy of the table, so that their number follows from the words of the round.
         n_tasks = max(1, n_words * (high - low) // 8 // WORDS_PER_TASK)
-        texts = blocks.where((eighth >= low) & (eighth < high)).select("text").coalesce(n_tasks)
+        texts = documents.where((eighth >= low) & (eighth < high)).select("text").coalesce(n_tasks)
         schema = "chunk long, changes binary"
         merged = texts.mapInArrow(train, schema).groupBy("chunk").applyInArrow(merge, schema).toArrow()
         table, seen = network.table.copy(), network.seen.copy()
@@ -265,7 +281,7 @@ def train_network(blocks: DataFrame, n_words: int, vocabulary: int) -> Network:
 def draw_candidates(counts: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Words drawn by their counts, and each one's share of all words divided by its chance to be drawn."""
     even = (F.pmod(F.xxhash64("word"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    drawn = counts.where("place = 1").select("word", "total", (-F.log(even) / F.col("total")).alias("key"))
+    drawn = counts.select("word", "total", (-F.log(even) / F.col("total")).alias("key"))
     rows = drawn.orderBy("key", "word").limit(CANDIDATES + 1).toArrow()
     words, totals, keys = (rows.column(c).to_numpy() for c in ("word", "total", "key"))
     chance = 1.0
@@ -274,49 +290,72 @@ def draw_candidates(counts: DataFrame, n_words: int) -> tuple[np.ndarray, np.nda
     return words.view(np.uint64), (totals / max(1, n_words) / chance).astype(np.float32)
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, known: int = KNOWN) -> DataFrame:
     """``doc_id, n_words, log_likelihood`` of every document under a model of all of them."""
     spark = documents.sparkSession
-    root = warehouse_root(spark, "likelihood", uuid.uuid4().hex)
-    blocks = store_blocks(documents, f"{root}/blocks")
-    counts = count_words(blocks, f"{root}/counts")
-    n_words, vocabulary = counts.where("place = 1").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    counts = count_words(documents, warehouse_root(spark, "likelihood", uuid.uuid4().hex))
+    n_words, vocabulary = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     candidates, weights = draw_candidates(counts, n_words)
-    shared = spark.sparkContext.broadcast(train_network(blocks, n_words, vocabulary))
-
-    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        network = shared.value
+    frequent = F.col("total") >= n_words / known
+    listed = counts.where(frequent).orderBy("word").toArrow()
+    words, totals = (listed.column(c).to_numpy() for c in ("word", "total"))
+    network = train_network(documents, n_words, vocabulary)
+    shared = spark.sparkContext.broadcast((network, words, np.log(totals / max(1, n_words))))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, listed, logs = shared.value
         others = network.vectors(network.rows(candidates)[:-1] + network.size)
-        sorted_candidates = np.argsort(candidates)
-        known = totals.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, logs = known[order], np.log(totals.column("total").to_numpy()[order] / max(1, n_words))
-        lengths, sums = [], []
-        for part in slices(texts.column("text").combine_chunks()):
-            words = hash_words(part)
-            distinct, line, places = _in_line(words)
-            rows = network.rows(distinct)
-            near, own = network.vectors(rows), network.vectors(rows[:-1] + network.size)
-            alone = logs[np.searchsorted(known, distinct)]
-            place = np.full(len(distinct), -1)
-            if len(candidates):
-                nearest = np.searchsorted(candidates, distinct, sorter=sorted_candidates)
-                nearest = sorted_candidates[np.minimum(nearest, len(candidates) - 1)]
-                place = np.where(candidates[nearest] == distinct, nearest, -1)
-            found = np.zeros(len(line))
-            for start in range(0, len(line) - 2 * SIDE if len(distinct) else 0, STEP):
-                at = line[start : start + STEP + 2 * SIDE]
-                state = network.hidden(near[at])
-                inner = np.minimum(at[SIDE:-SIDE], len(distinct) - 1)
-                chances = log_chances(state, own[inner], alone[inner], others, weights, place[inner])
-                found[start + SIDE : start + SIDE + len(inner)] = chances
-            n = np.diff(words.bounds)
-            lengths.append(n)
-            sums.append(np.bincount(np.repeat(np.arange(len(n)), n), found[places], len(n)).astype(float))
-        columns = [texts.column("doc_id"), np.concatenate(lengths), np.concatenate(sums)]
-        return pa.table(columns, names=["doc_id", "n_words", "log_likelihood"])
-
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORED)
+        by_hash = np.argsort(candidates)
+        first = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            start = 0
+            for part in slices(batch.column(1)):
+                texts = hash_words(part)
+                distinct, line, places = _in_line(texts)
+                rows = network.rows(distinct)
+                near, own = network.vectors(rows), network.vectors(rows[:-1] + network.size)
+                at_listed, at_drawn = _find(distinct.view(np.int64), listed), _find(distinct, candidates, by_hash)
+                rivals = np.zeros(len(line))
+                for i in range(0, len(line) - 2 * SIDE if len(distinct) else 0, STEP):
+                    at = line[i : i + STEP + 2 * SIDE]
+                    inner = np.minimum(at[SIDE:-SIDE], len(distinct) - 1)
+                    found = log_rivals(network.hidden(near[at]), own[inner], others, weights, at_drawn[inner])
+                    rivals[i + SIDE : i + SIDE + len(inner)] = found
+                rivals, word = rivals[places], line[places]
+                n = np.diff(texts.bounds)
+                document = first + np.arange(len(n))
+                of = np.repeat(np.arange(len(n)), n)
+                is_listed = at_listed[word] >= 0
+                chances = -np.logaddexp(0, rivals[is_listed] - logs[at_listed[word[is_listed]]])
+                sums = np.bincount(of[is_listed], chances, len(n))
+                yield pa.record_batch(
+                    [document, document, batch.column(0).slice(start, len(n)), n, sums.astype(np.float32)], names=_NAMES
+                )
+                rare = np.flatnonzero(~is_listed)
+                none = pa.nulls(len(rare), pa.int64())
+                hashes = distinct.view(np.int64)[word[rare]]
+                yield pa.record_batch([document[of[rare]], hashes, none, none, rivals[rare].astype(np.float32)], names=_NAMES)
+                start, first = start + len(n), first + len(n)
+
+    # Documents stand in the join under their own numbers, which spreads them evenly.
+    parts = documents.mapInArrow(score, _PARTS).join(counts.where(~frequent), "word", "left")
+    against = F.col("value").cast("double") - F.log(F.col("total") / F.lit(max(1, n_words)))
+    chance = -(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+    value = F.when(F.col("n_words").isNotNull(), F.col("value").cast("double")).otherwise(chance)
+    scored = parts.groupBy("document").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(value).alias("log_likelihood")
+    )
+    return scored.drop("document")
+
+
+def _find(values: np.ndarray, among: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
+    """The place of each value in ``among``, which ``order`` sorts, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values, sorter=order), len(among) - 1)
+    at = at if order is None else order[at]
+    return np.where(among[at] == values, at, -1)
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Exact word counts of a whole corpus, brought to the texts that need them.
+"""Exact word counts of a whole corpus.
 
-Documents are stored in blocks of bounded size. A block names each of its words
-once; the counts are added over all blocks, and every block gets back the totals
-of its own words. The vocabulary may grow with the corpus: it stays distributed,
-and a task only holds the words of one block. Words are told apart by their
-64-bit hashes.
+The vocabulary may grow with the corpus: it stays distributed, and every task adds
+up its own texts before words are exchanged. Words are told apart by their 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -13,62 +11,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import hash_words, slices
 
-BLOCK_BYTES = 8 << 20
+# Words that a task holds before it adds them up.
+HELD_WORDS = 1 << 21
 
 
-def store_blocks(documents: DataFrame, folder: str) -> DataFrame:
-    """``block, doc_id, text`` of every document, written under ``folder``."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, size = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-            ends = size + np.cumsum(lengths, dtype=np.int64)
-            size = int(ends[-1]) if len(ends) else size
-            yield pa.record_batch([pa.array(first + ends // BLOCK_BYTES), *batch.columns], names=["block", "doc_id", "text"])
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(label, "block long, doc_id long, text string").write.parquet(folder)
-    return documents.sparkSession.read.parquet(folder)
-
-
-def count_words(blocks: DataFrame, folder: str) -> DataFrame:
-    """``block, word, total, place``: every word of a block with its count over all blocks.
-
-    ``place`` numbers the rows of a word from 1, so that each word can be read once.
-    """
+def count_words(documents: DataFrame, folder: str) -> DataFrame:
+    """``word, total``: every different word of all texts with its count, written under ``folder``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = None, []
+        held = []
 
         def counted() -> pa.RecordBatch:
             words, n = np.unique(np.concatenate(held), return_counts=True)
-            columns = [np.full(len(words), block), words.view(np.int64), n]
-            return pa.record_batch([pa.array(c) for c in columns], names=["block", "word", "n"])
+            return pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
         for batch in batches:
-            of = batch.column(0).to_numpy()
-            starts = np.flatnonzero(np.diff(of, prepend=-1))
-            for start, stop in zip(starts, [*starts[1:], len(of)]):
-                if held and of[start] != block:
+            for part in slices(batch.column(0)):
+                held.append(hash_words(part).hashes)
+                if sum(map(len, held)) >= HELD_WORDS:
                     yield counted()
                     held = []
-                block = of[start]
-                held += [hash_words(part).hashes for part in slices(batch.column(1).slice(start, stop - start))]
         if held:
             yield counted()
 
-    word = Window.partitionBy("word")
-    counts = blocks.select("block", "text").mapInArrow(count, "block long, word long, n long")
-    totals = counts.select(
-        "block", "word", F.sum("n").over(word).alias("total"), F.row_number().over(word.orderBy("block")).alias("place")
-    )
-    totals.write.parquet(folder)
-    return blocks.sparkSession.read.parquet(folder)
+    counts = documents.select("text").mapInArrow(count, "word long, n long")
+    counts.groupBy("word").agg(F.sum("n").alias("total")).write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)

@@ -125,12 +125,23 @@ def test_likelihood_tells_shuffled_content_words(spark):
     assert np.mean([scores[i] for i in range(3000)]) > np.mean([scores[3000 + i] for i in range(100)]) + 0.5
 
 
+def test_rare_words_score_alike_by_way_of_the_join(labelled, odd):
+    """However many words the tasks know the counts of, every document gets the same score."""
+    for docs in (labelled.limit(200), odd):
+        some, every = (likelihood.score_documents(docs, known).collect() for known in (50, likelihood.KNOWN))
+        key = lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["n_words"], r["log_likelihood"])
+        assert len(some) == len(every) == docs.count()
+        for a, b in zip(sorted(some, key=key), sorted(every, key=key)):
+            assert (a["doc_id"], a["n_words"]) == (b["doc_id"], b["n_words"])
+            assert a["log_likelihood"] == pytest.approx(b["log_likelihood"], rel=1e-4, abs=1e-4)
+
+
 def test_words_are_counted_exactly(spark, scratch):
     """More different words than any table of fixed size keeps apart, each with its own count."""
     rows = spark.range(0, 1_500_000, 1, 6).select((F.col("id") % 1500).alias("doc_id"), F.concat(F.lit("w"), "id").alias("w"))
     docs = rows.groupBy("doc_id").agg(F.concat_ws(" ", F.collect_list("w"), F.lit("often often")).alias("text"))
-    counts = word_counts.count_words(word_counts.store_blocks(docs, scratch()), scratch())
-    found = counts.where("place = 1").groupBy("total").count().collect()
+    counts = word_counts.count_words(docs, scratch())
+    found = counts.groupBy("total").count().collect()
     assert {r["total"]: r["count"] for r in found} == {1: 1_500_000, 3000: 1}
 
 
