@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_text
 
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# A number is matched without ever going back: no digit or "_" can follow a whole group of digits.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 DECIMAL_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 
 
+def with_dots(c: Column) -> Column:
+    """The text with every comma turned into a dot."""
+    return F.replace(c, F.lit(","), F.lit("."))
+
+
 def decimal_text(c: Column) -> Column:
     """Stripped text with every comma turned into a dot."""
-    return F.translate(strip_text(c), ",", ".")
+    return with_dots(strip_text(c))
 
 
 def decimal_from_text(text: Column) -> Column:
     """The number a :func:`decimal_text` spells, as a double; NULL unless it is well-formed."""
-    return F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, "_", "").try_cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.replace(text, F.lit("_"), F.lit("")).try_cast("double"))
 
 
 def finite(value: Column) -> Column:

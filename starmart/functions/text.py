@@ -15,10 +15,14 @@ def strip_text(c: Column) -> Column:
     return F.btrim(c, F.lit(OUTER_WHITESPACE))
 
 
+def cut_text(c: Column, width: int = 50) -> Column:
+    """The first ``width`` characters; NULL for an empty text."""
+    return F.when(c != "", F.substring(c, 1, width))
+
+
 def clean_text(c: Column, width: int = 50) -> Column:
     """Strip, keep the first ``width`` characters, and turn empty text into NULL."""
-    cut = F.substring(strip_text(c), 1, width)
-    return F.when(cut != "", cut)
+    return cut_text(strip_text(c), width)
 
 
 def fold(c: Column) -> Column:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions import clean_text, month_number, strip_text
-from starmart.functions.numbers import decimal_from_text, finite, fits, truncate
+from starmart.functions import month_number, strip_text
+from starmart.functions.numbers import decimal_from_text, finite, fits, truncate, with_dots
+from starmart.functions.text import cut_text
 from starmart.operators.keys import with_position
 from starmart.sources import warehouse
 from starmart.sources.schemas import LISTING_FIELDS, RAW_SCHEMA, REQUIRED_FIELDS, STAGING_SCHEMA, STAGING_TEXT_WIDTH
@@ -38,13 +39,18 @@ SAMPLE_FIELDS = REQUIRED_FIELDS
 SAMPLE_WIDTH = 100
 
 
+def _stripped(text: Column) -> Column:
+    """The text without outer white space; a missing field reads as empty."""
+    return strip_text(F.coalesce(text, F.lit("")))
+
+
 def _raw(name: str) -> Column:
-    """The stripped raw text of a field; a missing field reads as empty."""
-    return strip_text(F.coalesce(F.col(name), F.lit("")))
+    """The stripped raw text of a field, out of all those of its record."""
+    return F.col("_raw")[LISTING_FIELDS.index(name)]
 
 
 def _message(name: str, reason: str) -> Column:
-    return F.concat(F.lit(f"{name}: {reason} (raw value: '"), F.col(f"_r_{name}"), F.lit("')"))
+    return F.concat(F.lit(f"{name}: {reason} (raw value: '"), _raw(name), F.lit("')"))
 
 
 def validate_records(raw: DataFrame) -> DataFrame:
@@ -55,41 +61,40 @@ def validate_records(raw: DataFrame) -> DataFrame:
     fields (staging types), ``errors`` (empty when valid), ``raw`` (a struct of
     the stripped raw texts), ``failed_fields`` and ``valid``.
 
-    The rules run as a few successive projections (strip, parse, range-check,
-    collect errors) so that each intermediate value is computed once and the
-    generated code stays small; Catalyst still fuses them into one stage.
+    All numbers of a record go through one parser as an array, and messages are built
+    for failing records only. Besides saving work, this keeps the generated code in
+    methods small enough for the JVM to compile; as one long method it would be
+    interpreted, record by record. Successive projections compute each value once.
     """
     types = {f.name: f.dataType for f in STAGING_SCHEMA.fields}
-    numeric = [*DECIMAL_FIELDS, *BOUNDED_FIELDS, *WHOLE_FIELDS]
+    whole = [*BOUNDED_FIELDS, *WHOLE_FIELDS]
+    numeric = [*DECIMAL_FIELDS, *whole]
     keys = [*RECORD_KEYS, "received_at"]
 
-    stripped = raw.select(*keys, *[_raw(n).alias(f"_r_{n}") for n in LISTING_FIELDS])
+    stripped = raw.select(*keys, F.transform(F.array(*[F.col(n) for n in LISTING_FIELDS]), _stripped).alias("_raw"))
+    decimals = F.transform(F.array(*[_raw(n) for n in numeric]), lambda t: decimal_from_text(with_dots(t)))
     parsed = stripped.select(
-        "*",
-        *[decimal_from_text(F.translate(F.col(f"_r_{n}"), ",", ".")).alias(f"_d_{n}") for n in numeric],
-        *[clean_text(F.col(f"_r_{n}"), STAGING_TEXT_WIDTH).alias(n) for n in TEXT_FIELDS],
-    )
-    finite_values = parsed.select(
-        *[c for c in parsed.columns if not c.startswith("_d_")],
-        *[finite(F.col(f"_d_{n}")).alias(f"_v_{n}") for n in numeric],
+        *keys,
+        "_raw",
+        F.transform(decimals, finite).alias("_numbers"),
+        *[cut_text(_raw(n), STAGING_TEXT_WIDTH).alias(n) for n in TEXT_FIELDS],
     )
-    whole = [*BOUNDED_FIELDS, *WHOLE_FIELDS]
-    truncated = finite_values.select(
-        "*",
-        *[truncate(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in whole],
+    truncated = parsed.select(
+        *keys,
+        "_raw",
+        *TEXT_FIELDS,
         month_number(F.col("month")).alias("_month_number"),
+        *[F.col("_numbers")[i].alias(n) for i, n in enumerate(DECIMAL_FIELDS)],
+        F.transform(F.slice("_numbers", len(DECIMAL_FIELDS) + 1, len(whole)), truncate).alias("_whole"),
     )
     ranges = {**{n: (0, 255) for n in BOUNDED_FIELDS}, **{n: v[:2] for n, v in WHOLE_FIELDS.items()}}
-    converted = truncated.select(
-        "*",
-        *[F.col(f"_v_{n}").alias(n) for n in DECIMAL_FIELDS],
-        *[F.when(fits(F.col(f"_t_{n}"), *ranges[n]), F.col(f"_t_{n}")).alias(n) for n in whole],
-    )
+    number = {n: F.col("_whole")[i] for i, n in enumerate(whole)}
+    converted = truncated.select("*", *[F.when(fits(number[n], *ranges[n]), number[n]).alias(n) for n in whole])
 
     def error(name: str) -> Column:
         if name in WHOLE_FIELDS:
             low, high = ranges[name]
-            return F.when(F.col(f"_t_{name}").isNull(), _message(name, "missing or invalid")).when(
+            return F.when(number[name].isNull(), _message(name, "missing or invalid")).when(
                 F.col(name).isNull(), _message(name, f"out of range {low}..{high}")
             )
         if name == "month":
@@ -105,23 +110,23 @@ def validate_records(raw: DataFrame) -> DataFrame:
     valid = F.col("_month_number").isNotNull()
     for n in REQUIRED_FIELDS:
         valid = valid & F.col(n).isNotNull()
-    messages = converted.select(
-        "*", *[error(n).alias(f"_e_{n}") for n in LISTING_FIELDS], valid.alias("valid")
-    )
-    errors = F.array_compact(F.array(*[F.col(f"_e_{n}") for n in LISTING_FIELDS]))
-    failed = F.array_compact(F.array(*[F.when(F.col(f"_e_{n}").isNotNull(), F.lit(n)) for n in LISTING_FIELDS]))
+    checked = converted.select("*", valid.alias("valid"))
+    fallible = [n for n in LISTING_FIELDS if n in REQUIRED_FIELDS or n == "month"]
+    findings = F.array(*[F.struct(F.lit(n).alias("field"), error(n).alias("message")) for n in fallible])
+    suspected = F.when(~F.col("valid"), findings).otherwise(F.array())
+    listed = checked.select("*", F.filter(suspected, lambda f: f["message"].isNotNull()).alias("_failures"))
     record = F.struct(
         *[F.col(k) for k in keys],
         *[F.col(n).cast(types[n]).alias(n) for n in LISTING_FIELDS],
-        errors.alias("errors"),
-        F.struct(*[F.col(f"_r_{n}").alias(n) for n in LISTING_FIELDS]).alias("raw"),
-        failed.alias("failed_fields"),
+        F.col("_failures")["message"].alias("errors"),
+        F.struct(*[_raw(n).alias(n) for n in LISTING_FIELDS]).alias("raw"),
+        F.col("_failures")["field"].alias("failed_fields"),
         F.col("valid"),
     )
     # Each record leaves through a one-element generator. A later filter on its
     # fields (valid, errors) then stays above the projections instead of being
     # pushed into the scan with every conversion inlined again per reference.
-    return messages.select(F.inline(F.array(record)))
+    return listed.select(F.inline(F.array(record)))
 
 
 def is_valid() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from starmart.functions import (
     rooms_band,
     year_month_key,
 )
+from starmart.plans import ingest
+from starmart.sources import tables
 
 
 def _one(spark, expr, value, data_type="string"):
@@ -127,3 +131,16 @@ def test_calendar_labels(spark):
 )
 def test_format_currency(spark, locale, text):
     assert _one(spark, lambda c: format_currency(c, locale), 1234567.891, "double") == text
+
+
+def test_validation_compiles(spark, sf0001):
+    """The JVM interprets methods of more than 8000 bytes for good, which takes many times as long."""
+    validated = ingest.validate_records(tables.read_offer_rows(spark, sf0001))
+    code = spark._jvm.PythonSQLUtils.explainString(validated._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("text, value", [("1_000,5", 1000.5), ("1__0", None), ("_1", None), ("1_", None), (".5e-1", 0.05), ("5.", 5.0), ("5._1", None)])
+def test_digits_may_be_grouped(spark, text, value):
+    assert spark.range(1).select(parse_decimal(F.lit(text))).first()[0] == value
