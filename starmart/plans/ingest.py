@@ -217,7 +217,8 @@ def write_import(validated: DataFrame, root: str, name: str = "import", mode: st
         F.count_if(F.col(OUTCOME) == STAGED).alias("staged"),
         F.count_if(F.col(OUTCOME) == REJECTED).alias("rejected"),
     )
-    out.write.mode(mode).partitionBy(OUTCOME).parquet(warehouse.table_location(root, name))
+    with warehouse.open_writers(out.sparkSession, len((STAGED, REJECTED))):
+        out.write.mode(mode).partitionBy(OUTCOME).parquet(warehouse.table_location(root, name))
     return dict(observation.get)
 
 

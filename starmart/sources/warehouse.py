@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,23 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return int(observation.get["rows"])
 
 
+@contextmanager
+def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let tasks keep ``count`` partitions of a table open while they write.
+
+    Otherwise a task first sorts all its rows by partition, which takes as much memory
+    as the rows themselves.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    # A task that reaches the limit sorts the rest of its rows.
+    spark.conf.set(setting, max(count + 1, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def create_if_missing(spark: SparkSession, root: str, name: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` unless it exists; True when created."""
     if read_stored(spark, root, name) is not None:

@@ -43,3 +43,17 @@ def test_streams_read_a_table_of_part_files_in_several_batches(spark, sf0001, mo
     tables.read_offer_rows(spark, sf0001).repartition(5).write.parquet(f"{folder}/offer_rows.parquet")
     monkeypatch.setattr(jobs, "FILES_PER_BATCH", 2)
     assert_same_rows(getattr(jobs, name)(spark, folder), getattr(jobs, name)(spark, sf0001).collect())
+
+
+def _last_write(spark) -> str:
+    """The plan of the latest write of files."""
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executions.apply(i).physicalPlanDescription() for i in range(executions.size())]
+    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p][-1]
+
+
+@pytest.mark.parametrize("name", ["snapshot_import"])
+def test_imports_are_written_without_sorting(spark, sf0001, name):
+    getattr(jobs, name)(spark, sf0001)
+    assert "Sort" not in _last_write(spark)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
