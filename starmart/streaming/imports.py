@@ -63,13 +63,13 @@ def start_import(
             outcome.alias(ingest.OUTCOME),
             F.lit(batch_id).alias("batch"),
         )
-        (
-            out.sortWithinPartitions(ingest.OUTCOME, "received_at", *ingest.RECORD_KEYS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ingest.OUTCOME, "batch")
-            .parquet(target)
-        )
+        with warehouse.open_writers(out.sparkSession, len((ingest.STAGED, ingest.REJECTED))):
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(ingest.OUTCOME, "batch")
+                .parquet(target)
+            )
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 

@@ -52,7 +52,7 @@ def _last_write(spark) -> str:
     return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p][-1]
 
 
-@pytest.mark.parametrize("name", ["snapshot_import"])
+@pytest.mark.parametrize("name", ["snapshot_import", "stream_import"])
 def test_imports_are_written_without_sorting(spark, sf0001, name):
     getattr(jobs, name)(spark, sf0001)
     assert "Sort" not in _last_write(spark)
