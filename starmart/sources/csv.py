@@ -105,6 +105,11 @@ def bulk_load_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Records with line breaks keep a reader from splitting a file, so written files stay small.
+RECORDS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV files with a header."""
-    df.write.mode("overwrite").options(header=True, escape='"', quoteAll=False).csv(path)
+    """Write rows as CSV files with a header, each of a size that one task reads easily."""
+    options = {"header": True, "escape": '"', "quoteAll": False, "maxRecordsPerFile": RECORDS_PER_FILE}
+    df.write.mode("overwrite").options(**options).csv(path)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import tempfile
+
 from starmart import jobs
+from starmart.sources import csv, tables
 from starmart.sources.csv import csv_records, read_snapshot_csv, scan_csv_texts
+from tests.compare import assert_same_rows
 
 
 def test_records_are_numbered_across_quoted_lines_and_empty_lines():
@@ -34,3 +39,12 @@ def test_record_numbers_follow_a_file_over_several_splits(spark, tmp_path):
         assert all(int(r["price"]) == r["record_number"] for r in rows.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_long_tables_are_written_as_several_files(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_FILE", 300)
+    rows = tables.read_staging(spark, sf0001).coalesce(1)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    csv.write_csv(rows, path)
+    assert len(glob.glob(f"{path}/*.csv")) == -(-rows.count() // 300) > 1
+    assert_same_rows(csv.bulk_load_csv(spark, path), rows.collect())
