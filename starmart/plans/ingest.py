@@ -195,6 +195,10 @@ IMPORT_SCHEMA = T.StructType(
 )
 
 
+# Bytes of snapshot files that a task validates, some half a million records, however many there are.
+READ_BYTES = 16 << 20
+
+
 def write_import(validated: DataFrame, root: str, name: str = "import", mode: str = "overwrite") -> dict[str, int]:
     """Write staged rows and rejects in one pass; returns read, staged and rejected counts.
 
@@ -217,7 +221,8 @@ def write_import(validated: DataFrame, root: str, name: str = "import", mode: st
         F.count_if(F.col(OUTCOME) == STAGED).alias("staged"),
         F.count_if(F.col(OUTCOME) == REJECTED).alias("rejected"),
     )
-    with warehouse.open_writers(out.sparkSession, len((STAGED, REJECTED))):
+    spark = out.sparkSession
+    with warehouse.open_writers(spark, len((STAGED, REJECTED))), warehouse.short_reads(spark, READ_BYTES):
         out.write.mode(mode).partitionBy(OUTCOME).parquet(warehouse.table_location(root, name))
     return dict(observation.get)
 

@@ -152,13 +152,14 @@ def import_incremental(spark: SparkSession, offer_rows: DataFrame, root: str, si
         F.col("source_file").alias("delivery"),
     )
     # Rebalancing gathers the rows of a file and splits only the large ones.
-    (
-        out.hint("rebalance", "delivery")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ingest.OUTCOME, "delivery")
-        .parquet(warehouse.table_location(root, "import"))
-    )
+    with warehouse.short_reads(spark, ingest.READ_BYTES):
+        (
+            out.hint("rebalance", "delivery")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ingest.OUTCOME, "delivery")
+            .parquet(warehouse.table_location(root, "import"))
+        )
     done = pending.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
     done.withColumn("imported_at", F.current_timestamp()).write.mode("append").parquet(
         warehouse.table_location(root, LEDGER)

@@ -51,9 +51,28 @@ def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
     as the rows themselves.
     """
     setting = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(setting)
     # A task that reaches the limit sorts the rest of its rows.
-    spark.conf.set(setting, max(count + 1, int(before)))
+    with _changed(spark, setting, max(count + 1, int(spark.conf.get(setting)))):
+        yield
+
+
+@contextmanager
+def short_reads(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Let tasks read at most ``most_bytes`` of files each, or one row group.
+
+    Otherwise a task reads more the larger the table is, up to a limit meant for light
+    work. It counts when a query runs, so the query has to be written or collected within.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    sizes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    with _changed(spark, setting, min(most_bytes, sizes.byteStringAsBytes(spark.conf.get(setting)))):
+        yield
+
+
+@contextmanager
+def _changed(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:

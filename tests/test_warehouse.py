@@ -192,3 +192,13 @@ def test_changed_tables_give_new_answers(spark, sf0001):
         whole = staging.limit(n).distinct().count()
         assert whole / 2 < jobs.check_row_counts(spark, folder).first()["offers"] <= whole
         assert jobs.import_summary(spark, folder).agg(F.sum("records")).first()[0] == n
+
+
+def test_import_tasks_do_not_grow_with_the_table(spark, sf0001, monkeypatch):
+    folder, before = _root(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    files = 5 * spark.sparkContext.defaultParallelism
+    tables.read_offer_rows(spark, sf0001).repartition(files).write.parquet(f"{folder}/offer_rows.parquet")
+    monkeypatch.setattr(ingest, "READ_BYTES", 1 << 18)
+    # Every task writes a file of staged rows.
+    assert len(jobs.snapshot_import(spark, folder).inputFiles()) >= files
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
