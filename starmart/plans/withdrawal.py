@@ -17,12 +17,15 @@ def unsupported_facts(staging: DataFrame, file_name: str, star: Star) -> DataFra
     """The facts that only the file's records give.
 
     Facts carry the price of their offers as it is, so other files' records are looked up
-    only where price and year occur in the file too.
+    only where price and year occur in the file too. Of what these give, only facts of the
+    file are kept and compared.
     """
     ours = pinned(staging.where(F.col("source_file") == file_name).select(*LISTING_FIELDS))
     rivals = staging.where(F.col("source_file") != file_name).join(ours.select("price", "year").distinct(), ["price", "year"], "left_semi")
     dims = star.dimensions()
-    return pinned(build_fact(ours, dims).subtract(build_fact(rivals.select(*LISTING_FIELDS), dims)))
+    facts = pinned(build_fact(ours, dims))
+    given = build_fact(rivals.select(*LISTING_FIELDS), dims, deduplicate=False)
+    return pinned(facts.subtract(given.join(facts, null_safe(given, facts, facts.columns), "left_semi")))
 
 
 def withdraw_delivery(spark: SparkSession, root: str, file_name: str, target: str) -> DataFrame:
@@ -49,7 +52,8 @@ def withdraw_delivery(spark: SparkSession, root: str, file_name: str, target: st
     left = star.fact.join(gone, null_safe(star.fact, gone, star.fact.columns), "left_anti")
     written = {name: warehouse.write_table(star[name], new_star, name) for name in DIMENSION_TABLES}
     written["fact_offer_snapshot"] = warehouse.write_table(left, new_star, "fact_offer_snapshot")
-    warehouse.write_table(imported.where(F.col("source_file") != file_name), target, "import", partition_by=[ingest.OUTCOME])
+    with warehouse.open_writers(spark, len((ingest.STAGED, ingest.REJECTED))):
+        warehouse.write_table(imported.where(F.col("source_file") != file_name), target, "import", partition_by=[ingest.OUTCOME])
 
     ours = F.col("source_file") == file_name
     counts = {r[0]: r[1:] for r in imported.groupBy(ingest.OUTCOME).agg(F.count(F.lit(1)), F.count_if(ours)).collect()}

@@ -15,6 +15,7 @@ from starmart.plans.withdrawal import withdraw_delivery
 from starmart.sources import tables, warehouse
 from starmart.sources.schemas import DIMENSION_TABLES, LISTING_FIELDS
 from tests.compare import assert_same_rows
+from tests.test_streaming import _last_write
 
 
 def _root():
@@ -60,3 +61,9 @@ def test_copies_and_unknown_files_take_no_fact(spark, loaded):
     assert not any(_removed(withdraw_delivery(spark, root, "never.csv", _root())).values())
     with pytest.raises(ValueError):
         withdraw_delivery(spark, root, "half.csv", root + "/")
+
+
+def test_what_stays_is_written_without_sorting(spark, loaded):
+    root, name, _ = loaded
+    withdraw_delivery(spark, root, name, _root())
+    assert "Sort" not in _last_write(spark)
