@@ -119,9 +119,10 @@ class Network:
         if not len(distinct):
             return
         rows, outside = self.rows(distinct), len(distinct)
+        marks, rank = np.zeros(outside + 1, bool), np.empty(outside + 1, np.uint16)
         for start in range(0, len(line) - 2 * SIDE, STEP):
             part = line[start : start + STEP + 2 * SIDE]
-            used, at = np.unique(part, return_inverse=True)
+            used, at = _distinct(part, marks, rank)
             inner = at[SIDE:-SIDE]
             real = (part[SIDE:-SIDE] != outside).astype(np.float32)[:, None]
             near = self.vectors(rows[used])[at]
@@ -147,7 +148,7 @@ class Network:
             as_near, as_outcome = _sums(at, towards, len(used)), _sums(inner, missed * state, len(used))
             # The place outside a text has the highest number and keeps its zeros.
             n = len(used) - int(used[-1] == outside)
-            against = np.einsum("nk,nd->kd", odds, state, optimize=False)
+            against = _product(odds.T, state)
             for side in (0, 1):
                 self.move(rows[used[:n], side], as_near[:n])
                 self.move(rows[used[:n], side] + self.size, as_outcome[:n])
@@ -182,13 +183,25 @@ def _in_line(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, line, places
 
 
+def _distinct(numbers: np.ndarray, marks: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers in order and the place of each number among them, found without sorting.
+
+    ``marks`` and ``rank`` have a place for every possible number. No mark is set, before and after.
+    """
+    marks[numbers] = True
+    used = np.flatnonzero(marks)
+    marks[used] = False
+    rank[used] = np.arange(len(used))
+    return used, rank[numbers]
+
+
 def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """The sum of the rows of ``values`` for each number below n in ``at``."""
+    """The sum of the rows of ``values`` for each number below n in ``at``, 16-bit numbers, which sort fastest."""
     order = np.argsort(at, kind="stable")
-    found, starts = np.unique(at[order], return_index=True)
+    ordered = at[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     out = np.zeros((n, values.shape[1]), np.float32)
-    if len(found):
-        out[found] = np.add.reduceat(values[order], starts, axis=0)
+    out[ordered[starts]] = np.add.reduceat(values[order], starts, axis=0)
     return out
 
 
@@ -251,7 +264,7 @@ def train_network(documents: DataFrame, n_words: int, vocabulary: int) -> Networ
             held = []
             for batch in batches:
                 for part in slices(batch.column(0)):
-                    words = hash_words(part)
+                    words = hash_words(part, prefix_bytes=0)
                     own.train(words, rng)
                     if passes > 1:
                         held.append(words)
@@ -311,7 +324,7 @@ def score_documents(documents: DataFrame, known: int = KNOWN) -> DataFrame:
         for batch in batches:
             start = 0
             for part in slices(batch.column(1)):
-                texts = hash_words(part)
+                texts = hash_words(part, prefix_bytes=0)
                 distinct, line, places = _in_line(texts)
                 rows = network.rows(distinct)
                 near, own = network.vectors(rows), network.vectors(rows[:-1] + network.size)

@@ -32,7 +32,7 @@ def count_words(documents: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             for part in slices(batch.column(0)):
-                held.append(hash_words(part).hashes)
+                held.append(hash_words(part, prefix_bytes=0).hashes)
                 if sum(map(len, held)) >= HELD_WORDS:
                     yield counted()
                     held = []

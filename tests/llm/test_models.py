@@ -107,6 +107,15 @@ def test_chances_are_those_of_an_exact_softmax():
             assert np.exp(found) == pytest.approx(exact[word], rel=1e-4)
 
 
+def test_distinct_numbers_are_found_without_sorting():
+    numbers = np.random.default_rng(2).integers(0, 500, 300)
+    marks, rank = np.zeros(501, bool), np.empty(501, np.uint16)
+    for part in (numbers, numbers[:40] + 1):
+        found, at = likelihood._distinct(part, marks, rank)
+        expected, places = np.unique(part, return_inverse=True)
+        assert (found == expected).all() and (at == places).all() and not marks.any()
+
+
 def test_likelihood_tells_shuffled_content_words(spark):
     """Only the rare words of a large vocabulary change places; frequent words and all counts stay."""
     rng = random.Random(6)
